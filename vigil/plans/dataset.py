@@ -1,8 +1,9 @@
 """The supervised data set: clean samples -> prepared series -> features + labels.
 
 Each step is a lazy DataFrame; nothing is collected. ``Dataset`` memoises the
-steps of one data folder so that jobs built from several of them share one
-plan per step (and, once persisted, one computation).
+steps of one data folder. The clean samples, the prepared series and the
+frames are written once per session as tables (``vigil.plans.store``), so the
+many jobs built on them start from a short plan over Parquet.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from vigil.config import DEFAULT, FEATURE_SETS, FULL13, TaskParams
 from vigil.operators.features import complete_rows, series_frames
 from vigil.operators.resample import adaptive_resample
+from vigil.plans.store import materialized
 from vigil.sources import ingest
 from vigil.sources.tables import Tables
 
@@ -22,30 +24,37 @@ MODEL_ROW_COLUMNS = ["recording_id", "line_no", "t_ms", "hr", "spo2", "dt_ms", *
 class Dataset:
     """Lazily built, memoised steps of the supervised data set of one folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, params: TaskParams = DEFAULT):
+    def __init__(self, spark: SparkSession, data_dir: str, params: TaskParams = DEFAULT,
+                 materialize: bool = True):
         self.spark = spark
+        self.materialize = materialize
         self.data_dir = data_dir
         self.params = params
         self.tables = Tables(spark, data_dir)
         self._memo: dict[str, DataFrame] = {}
 
-    def _get(self, name: str, build) -> DataFrame:
+    def _get(self, name: str, build, keep: bool = False) -> DataFrame:
+        """Memoise a step; ``keep`` steps are written once per session and read back."""
         if name not in self._memo:
-            self._memo[name] = build()
+            if keep and self.materialize:
+                self._memo[name] = materialized(self.spark, (name, self.data_dir, self.params), build)
+            else:
+                self._memo[name] = build()
         return self._memo[name]
 
     def clean_samples(self) -> DataFrame:
-        return self._get("clean", lambda: ingest.clean_samples(self.tables.trend_samples, self.tables.export_lines))
+        return self._get("clean", lambda: ingest.clean_samples(self.tables.trend_samples, self.tables.export_lines),
+                         keep=True)
 
     def clean_stream_samples(self) -> DataFrame:
         return self._get("clean_stream", lambda: ingest.clean_stream_samples(self.tables.trend_samples))
 
     def prepared(self) -> DataFrame:
-        return self._get("prepared", lambda: adaptive_resample(self.clean_samples(), self.params))
+        return self._get("prepared", lambda: adaptive_resample(self.clean_samples(), self.params), keep=True)
 
     def frames(self) -> DataFrame:
         """Prepared rows with all features, future_min and y (before dropping rows)."""
-        return self._get("frames", lambda: series_frames(self.prepared(), self.params))
+        return self._get("frames", lambda: series_frames(self.prepared(), self.params), keep=True)
 
     def model_rows(self) -> DataFrame:
         """Prepared rows complete in all thirteen features, with the label."""
