@@ -399,34 +399,38 @@ def _fold_members(tables: Tables, set_name: str) -> DataFrame:
             .select("recording_id", "fold").distinct())
 
 
-def fold_report(scored: Scored, set_name: str, targets: DataFrame) -> DataFrame:
+def fold_report(scored: Scored, set_name: str, targets: Sequence[float]) -> DataFrame:
     """Held-out-fold report per model, fold and target recall on logged scores.
 
-    ``targets`` has one column, target_recall. For fold k the training curve
-    is built from per-fold score counts of the other folds' two-class
-    recordings, so rows are aggregated once and never copied per fold.
+    For fold k the training curve counts are the pool totals minus fold k's
+    own counts, so rows are aggregated once and never copied per fold.
     Columns: model, test_fold, target_recall, status, threshold, roc_auc,
     precision, recall, f1, TN, FP, FN, TP.
     """
     members = _fold_members(scored.tables, set_name)
+    folds = sorted(r["fold"] for r in members.select("fold").distinct().collect())
+    fold_list = F.array(*[F.lit(int(k)) for k in folds]) if folds else F.array().cast("array<int>")
+    target_list = F.array(*[F.lit(float(t)) for t in targets])
     rows = scored.rows().drop("fold").join(members, "recording_id")
-    folds = members.select(F.col("fold").alias("test_fold")).distinct()
-    models = rows.select("model").distinct()
     two_class = (rows.groupBy("model", "recording_id").agg(F.count_distinct("y").alias("_k"))
                  .filter(F.col("_k") >= 2).select("model", "recording_id"))
-    fold_counts = cv.score_counts(rows.join(two_class, ["model", "recording_id"], "left_semi"), ["model", "fold"])
-    # Each fold's counts serve the training curve of every other fold (folds are few).
-    train_counts = (fold_counts.join(folds, F.col("fold") != F.col("test_fold"))
-                    .groupBy("model", "test_fold", "score")
-                    .agg(F.sum("pos").cast("long").alias("pos"), F.sum("neg").cast("long").alias("neg")))
+    pool = rows.join(two_class, ["model", "recording_id"], "left_semi")
+    fold_counts = cv.score_counts(pool, ["model", "fold"]).withColumnRenamed("fold", "test_fold")
+    totals = cv.score_counts(pool, ["model"])
     keys = ["model", "test_fold"]
+    train_counts = (totals.withColumn("test_fold", F.explode(fold_list))
+                    .join(fold_counts.withColumnRenamed("pos", "_fp").withColumnRenamed("neg", "_fn"),
+                          [*keys, "score"], "left")
+                    .select(*keys, "score", (F.col("pos") - F.coalesce("_fp", F.lit(0))).alias("pos"),
+                            (F.col("neg") - F.coalesce("_fn", F.lit(0))).alias("neg"))
+                    .filter((F.col("pos") + F.col("neg")) > 0))
     train_curve = cv.curve_from_counts(train_counts, keys)
     train_stats = train_curve.groupBy(*keys).agg(F.first("P").alias("train_P"), F.first("N").alias("train_N"))
-    picks = cv.pick_for_recall(train_curve.crossJoin(targets), [*keys, "target_recall"], F.col("target_recall"))
+    picks = cv.pick_for_recall(train_curve.withColumn("target_recall", F.explode(target_list)),
+                               [*keys, "target_recall"], F.col("target_recall"))
     test = rows.withColumnRenamed("fold", "test_fold")
     test_counts = cv.score_counts(test, keys)
-    test_curve = cv.curve_from_counts(test_counts, keys)
-    test_auc = cv.roc_auc(test_curve, keys)
+    test_auc = cv.roc_auc(cv.curve_from_counts(test_counts, keys), keys)
     at_thr = (test_counts.join(picks.select(*keys, "target_recall", "threshold"), keys)
               .groupBy(*keys, "target_recall")
               .agg(F.sum(F.when(F.col("score") >= F.col("threshold"), F.col("pos")).otherwise(0)).alias("TP"),
@@ -436,7 +440,8 @@ def fold_report(scored: Scored, set_name: str, targets: DataFrame) -> DataFrame:
     prepared = scored.ds.prepared().select("recording_id").distinct()
     built = (members.join(prepared, "recording_id", "left_semi").select(F.col("fold").alias("test_fold"))
              .distinct().withColumn("_built", F.lit(True)))
-    grid = models.crossJoin(folds).crossJoin(targets)
+    grid = (scored.rows().select("model").distinct()
+            .withColumn("test_fold", F.explode(fold_list)).withColumn("target_recall", F.explode(target_list)))
     d = (grid.join(built, "test_fold", "left").join(test_auc, keys, "left").join(train_stats, keys, "left")
          .join(picks.select(*keys, "target_recall", "threshold"), [*keys, "target_recall"], "left")
          .join(at_thr, [*keys, "target_recall"], "left"))
@@ -455,8 +460,9 @@ def fold_report(scored: Scored, set_name: str, targets: DataFrame) -> DataFrame:
         *[F.when(ok, F.col(c)).cast("long").alias(c) for c in ("TN", "FP", "FN", "TP")])
 
 
-def _targets(spark: SparkSession, values: Sequence[float]) -> DataFrame:
-    return spark.createDataFrame([(float(v),) for v in values], "target_recall double")
+def policy_targets(tables: Tables) -> list[float]:
+    """Distinct target recalls of the alert policies (a fixed-size settings table)."""
+    return sorted(r["target_recall"] for r in tables.alert_policies.select("target_recall").distinct().collect())
 
 
 def fold_threshold_report(spark: SparkSession, data_dir: str, set_name: str = "cohort_all",
@@ -466,7 +472,7 @@ def fold_threshold_report(spark: SparkSession, data_dir: str, set_name: str = "c
     With ``out_path`` the report is also written there as JSON lines with
     explicit nulls, replacing the previous run.
     """
-    r = fold_report(Scored(spark, data_dir), set_name, _targets(spark, [target_recall]))
+    r = fold_report(Scored(spark, data_dir), set_name, [target_recall])
     r = r.select("model", "test_fold", "status", "target_recall", "threshold", "roc_auc", "precision", "recall",
                  "f1", "TN", "FP", "FN", "TP")
     if out_path is not None:
@@ -485,7 +491,7 @@ def summarise_folds(report: DataFrame, keys: Sequence[str]) -> DataFrame:
 def macro_summary(spark: SparkSession, data_dir: str, set_name: str = "cohort_all",
                   target_recall: float = 0.80, out_path: str | None = None) -> DataFrame:
     """Per model: means over ok folds of the fold report, with n_ok and n_total."""
-    rep = fold_report(Scored(spark, data_dir), set_name, _targets(spark, [target_recall]))
+    rep = fold_report(Scored(spark, data_dir), set_name, [target_recall])
     s = summarise_folds(rep, ["model", "target_recall"]).select(
         "model", "roc_auc", "precision", "recall", "f1", "FP", "FN", "n_ok", "n_total", "target_recall")
     if out_path is not None:
@@ -496,8 +502,7 @@ def macro_summary(spark: SparkSession, data_dir: str, set_name: str = "cohort_al
 def summary_per_target(spark: SparkSession, data_dir: str, set_name: str = "cohort_all") -> DataFrame:
     """Macro summary of the held-out-fold report for each target recall of the alert policies."""
     s = Scored(spark, data_dir)
-    targets = s.tables.alert_policies.select("target_recall").distinct()
-    rep = fold_report(s, set_name, targets)
+    rep = fold_report(s, set_name, policy_targets(s.tables))
     return summarise_folds(rep, ["model", "target_recall"]).select(
         "model", "target_recall", "roc_auc", "precision", "recall", "f1", "FP", "FN", "n_ok", "n_total")
 
@@ -514,7 +519,7 @@ def cost_ranking(spark: SparkSession, data_dir: str, fn_weight: float = 5.0, fp_
 def logged_model_leaderboard(spark: SparkSession, data_dir: str, set_name: str = "cohort_all",
                              target_recall: float = 0.80) -> DataFrame:
     """Models ranked by mean held-out-fold ROC AUC."""
-    rep = fold_report(Scored(spark, data_dir), set_name, _targets(spark, [target_recall]))
+    rep = fold_report(Scored(spark, data_dir), set_name, [target_recall])
     s = summarise_folds(rep, ["model"])
     w = Window.orderBy(F.col("roc_auc").desc_nulls_last(), F.col("model").asc())
     return s.withColumn("rank", F.row_number().over(w).cast("int")).select(
@@ -524,16 +529,22 @@ def logged_model_leaderboard(spark: SparkSession, data_dir: str, set_name: str =
 def policy_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every alert policy on each model's logged scores: threshold, vote filter, confusion, cost."""
     s = Scored(spark, data_dir)
-    policies = s.tables.alert_policies
+    # alert_policies is a fixed-size settings table (a handful of rows), read as a list of settings.
+    policies = [r.asDict() for r in s.tables.alert_policies.collect()]
+    settings = F.array(*[F.struct(F.lit(int(p["policy_id"])).alias("policy_id"),
+                                  F.lit(float(p["target_recall"])).alias("target_recall"),
+                                  F.lit(int(p["votes_needed"])).alias("votes_needed"),
+                                  F.lit(int(p["votes_window"])).alias("votes_window"),
+                                  F.lit(float(p["cost_missed"])).alias("cost_missed"),
+                                  F.lit(float(p["cost_false"])).alias("cost_false")) for p in policies])
     rows = s.rows().select(*LINE, "model", "t_ms", "y", "score")
-    curve = cv.curve_table(rows, ["model"])
-    targets = policies.select("policy_id", "target_recall")
-    # alert_policies is a fixed-size settings table, so pairing it with each model's curve is bounded.
-    picks = cv.pick_for_recall(curve.crossJoin(targets), ["model", "policy_id"], F.col("target_recall"))
-    d = (rows.join(picks.select("model", "policy_id", "threshold"), "model")
-         .join(policies.select("policy_id", "votes_needed", "votes_window", "cost_missed", "cost_false"), "policy_id")
+    curve = cv.curve_table(rows, ["model"]).withColumn("p", F.explode(settings)).select("*", "p.*").drop("p")
+    picks = cv.pick_for_recall(curve, ["model", "policy_id"], F.col("target_recall"))
+    d = (rows.withColumn("p", F.explode(settings)).select("*", "p.*").drop("p")
+         .join(picks.select("model", "policy_id", "threshold"), ["model", "policy_id"])
          .withColumn("alert", (F.col("score") >= F.col("threshold")).cast("int")))
     v = vote_filter_by_column(d, ["policy_id", "model", "recording_id"], "votes_needed", "votes_window")
     conf = cv.confusion(v, ["model", "policy_id", "threshold", "cost_missed", "cost_false"], F.col("vote_alert"))
-    return conf.select("model", "policy_id", "threshold", "TN", "FP", "FN", "TP", "precision", "recall", "f1",
-                       (F.col("cost_missed") * F.col("FN") + F.col("cost_false") * F.col("FP")).alias("cost"))
+    return conf.select("model", F.col("policy_id").cast("long"), "threshold", "TN", "FP", "FN", "TP", "precision",
+                       "recall", "f1", (F.col("cost_missed") * F.col("FN") + F.col("cost_false") * F.col("FP"))
+                       .alias("cost"))
