@@ -1 +1,146 @@
-"""Streaming jobs (placeholder until the stream module lands)."""
+"""Streaming jobs: ingest trend lines and keep features, labels and voted alerts current.
+
+Each job runs a restartable Structured Streaming query over the raw table(s)
+until everything available has been processed and returns the maintained
+table. ``root`` names the folder holding the job's state, result and
+checkpoint; re-running with the same ``root`` resumes where it stopped.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from vigil.config import DEFAULT, FULL13, TaskParams
+from vigil.functions.parsing import parse_number
+from vigil.operators.alerts import vote_filter
+from vigil.operators.features import series_frames
+from vigil.operators.resample import adaptive_resample
+from vigil.plans.scores import merge_scores
+from vigil.streaming.maintain import RecordingStream, read_stream, touched
+
+SAMPLE_COLS = ["recording_id", "line_no", "t_ms", "hr", "spo2", "arrived_at"]
+LATENESS = "2 days"
+
+
+def _parsed(lines: DataFrame) -> DataFrame:
+    return lines.select("recording_id", "line_no", parse_number(F.col("rel_ms")).alias("t_ms"),
+                        parse_number(F.col("hr")).alias("hr"), parse_number(F.col("spo2")).alias("spo2"),
+                        "arrived_at", "rel_ms", F.col("hr").alias("hr_text"), F.col("spo2").alias("spo2_text"))
+
+
+def ingest_trend_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stream trend lines into a clean sample table keyed by (recording_id, line_no).
+
+    Repeated deliveries are exact copies with the same arrival time, so they
+    are dropped by the stream's de-duplication state, which is kept for two
+    days of arrival time. Lines without a usable time go to a quarantine
+    table with their raw fields and a reason.
+    """
+    job = RecordingStream(spark, root, "ingest")
+    stream = (read_stream(spark, data_dir, "trend_samples")
+              .withWatermark("arrived_at", LATENESS)
+              .dropDuplicatesWithinWatermark(["recording_id", "line_no"]))
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        parsed = _parsed(batch)
+        job.store("samples", parsed.filter(F.col("t_ms").isNotNull()).select(*SAMPLE_COLS), batch_id)
+        job.store("quarantine", parsed.filter(F.col("t_ms").isNull()).select(
+            "recording_id", "line_no", "rel_ms", "hr_text", "spo2_text", "arrived_at",
+            F.lit("no_time").alias("reason")), batch_id)
+
+    job.run(stream, on_batch)
+    samples = job.state("samples")
+    if samples is None:
+        return spark.createDataFrame([], "recording_id bigint, line_no bigint, t_ms double, hr double, "
+                                         "spo2 double, arrived_at timestamp")
+    return samples.select(*SAMPLE_COLS)
+
+
+def _stream_samples(job: RecordingStream, recordings: DataFrame) -> DataFrame:
+    """Distinct clean stream samples of the given recordings from the job's state."""
+    lines = job.state("lines").join(recordings, "recording_id", "left_semi")
+    return (lines.groupBy("recording_id", "line_no")
+            .agg(F.first("t_ms").alias("t_ms"), F.first("hr").alias("hr"), F.first("spo2").alias("spo2"))
+            .filter(F.col("t_ms").isNotNull()))
+
+
+def stream_frames(spark: SparkSession, data_dir: str, root: str | None = None, params: TaskParams = DEFAULT,
+                  name: str = "frames") -> DataFrame:
+    """Keep features and labels of every prepared stream row current.
+
+    A batch's lines change the cadence, frames and horizons of their own
+    recording only, so the batch recomputes those recordings and replaces
+    their result partitions.
+    """
+    job = RecordingStream(spark, root, name)
+    stream = read_stream(spark, data_dir, "trend_samples")
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        job.store("lines", _parsed(batch).select("recording_id", "line_no", "t_ms", "hr", "spo2"), batch_id)
+        recs = touched(batch)
+        prepared = adaptive_resample(_stream_samples(job, recs), params)
+        frames = series_frames(prepared, params)
+        job.publish(frames.select("recording_id", "line_no", "t_ms", "spo2", *FULL13, "future_min", "y"))
+
+    job.run(stream, on_batch)
+    return job
+
+
+def stream_rolling_features(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Trailing features of the streamed recordings, kept current as lines arrive."""
+    job = stream_frames(spark, data_dir, root, name="features")
+    out = job.result(["recording_id", "line_no", "t_ms", *FULL13])
+    return out if out is not None else spark.createDataFrame(
+        [], "recording_id bigint, line_no bigint, t_ms double, " + ", ".join(f"{c} double" for c in FULL13))
+
+
+def stream_event_labels(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Look-ahead labels of the streamed recordings, revised when late lines land."""
+    job = stream_frames(spark, data_dir, root, name="labels")
+    out = job.result(["recording_id", "line_no", "t_ms", "spo2", "future_min", "y"])
+    return out if out is not None else spark.createDataFrame(
+        [], "recording_id bigint, line_no bigint, t_ms double, spo2 double, future_min double, y int")
+
+
+def stream_vote_alerts(spark: SparkSession, data_dir: str, root: str | None = None, threshold: float = 0.5,
+                       k: int = 5, n: int = 7) -> DataFrame:
+    """k-of-n voted alerts from streamed scores over streamed lines, ordered by line time.
+
+    Lines and score entries arrive on two streams, unioned into one; a batch
+    stores both, then recomputes the votes of the recordings it touched from
+    their clean lines and current (latest) scores.
+    """
+    job = RecordingStream(spark, root, "votes")
+    null_s, null_d, null_l, null_t = (F.lit(None).cast(t) for t in ("string", "double", "long", "timestamp"))
+    lines = read_stream(spark, data_dir, "trend_samples").select(
+        F.lit("line").alias("kind"), "recording_id", "line_no", "rel_ms", "hr", "spo2",
+        null_s.alias("model"), null_s.alias("model_version"), null_d.alias("score"), null_t.alias("scored_at"),
+        null_l.alias("log_id"))
+    scores = read_stream(spark, data_dir, "score_log").select(
+        F.lit("score").alias("kind"), "recording_id", "line_no", null_s.alias("rel_ms"), null_s.alias("hr"),
+        null_s.alias("spo2"), "model", "model_version", "score", "scored_at", "log_id")
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        ln = batch.filter(F.col("kind") == "line")
+        job.store("lines", ln.select("recording_id", "line_no", parse_number(F.col("rel_ms")).alias("t_ms"),
+                                     parse_number(F.col("hr")).alias("hr"),
+                                     parse_number(F.col("spo2")).alias("spo2")), batch_id)
+        job.store("scores", batch.filter(F.col("kind") == "score").select(
+            "recording_id", "line_no", "model", "model_version", "score", "scored_at", "log_id"), batch_id)
+        recs = touched(batch)
+        samples = _stream_samples(job, recs)
+        st = job.state("scores")
+        if st is None:
+            return
+        current = merge_scores(st.join(recs, "recording_id", "left_semi")).filter(F.col("score").isNotNull())
+        rows = (current.select("recording_id", "line_no", "model", "score")
+                .join(samples.select("recording_id", "line_no", "t_ms"), ["recording_id", "line_no"])
+                .withColumn("alert", (F.col("score") >= threshold).cast("int")))
+        voted = vote_filter(rows, ["recording_id", "model"], [(k, n)])
+        job.publish(voted.select("recording_id", "line_no", "model", "t_ms", "score", "alert", "vote_alert"))
+
+    job.run(lines.unionByName(scores), on_batch)
+    out = job.result(["recording_id", "line_no", "model", "t_ms", "score", "alert", "vote_alert"])
+    return out if out is not None else spark.createDataFrame(
+        [], "recording_id bigint, line_no bigint, model string, t_ms double, score double, alert int, vote_alert int")
