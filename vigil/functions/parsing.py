@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 # point and digits), optional exponent. Anything else is not a number.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# Leading or trailing white space (space, tab, CR, LF, vertical tab, form feed).
-EDGE_SPACE = r"^\s+|\s+$"
-
 # One CSV field: a double-quoted field (which may hold commas) or a run of
 # non-comma characters, each preceded by the start of the line or a comma.
 CSV_FIELD = r'(?:^|,)("[^"]*"|[^,]*)'
@@ -23,8 +20,12 @@ CSV_FIELD = r'(?:^|,)("[^"]*"|[^,]*)'
 BYTE_ORDER_MARK = "﻿"
 
 
+# The white-space characters stripped from both ends of a field.
+SPACE_CHARS = " \t\n\x0b\x0c\r"
+
+
 def strip_space(c: Column) -> Column:
-    return F.regexp_replace(c, EDGE_SPACE, "")
+    return F.btrim(c, F.lit(SPACE_CHARS))
 
 
 def finite_or_null(x: Column) -> Column:

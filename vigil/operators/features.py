@@ -78,22 +78,32 @@ def series_frames(prepared: DataFrame, params: TaskParams = DEFAULT, features: b
         long_lag = lagged(part.orderBy("_kw"))
         short_frame = trailing(part.orderBy("_ks"))
         short_lag = lagged(part.orderBy("_ks"))
-        by_row = part.orderBy("_rn")
+        # _kw increases with the row number, so it also orders rows for a fixed-offset lag.
+        by_row = part.orderBy("_kw")
 
-        def full(x: str, frame: Window, n: str) -> Column:
-            return F.count(x).over(frame) == F.col(n)
+        # Non-null counts and sums of a frame are differences of running totals
+        # (running frames are incremental); the row n back is one lagged lookup.
+        # A missing row n back means the series starts inside the block, where
+        # the running totals start too.
+        running = part.orderBy("_kw").rowsBetween(Window.unboundedPreceding, 0)
+        for sig in ("hr", "spo2"):
+            d = (d.withColumn(f"_c_{sig}", F.count(sig).over(running))
+                 .withColumn(f"_s_{sig}", F.coalesce(F.sum(sig).over(running), F.lit(0.0))))
+
+        def in_frame(total: str, lag_win: Window) -> Column:
+            return F.col(total) - F.coalesce(F.first(total).over(lag_win), F.lit(0))
 
         for sig, name in (("hr", "HR"), ("spo2", "SpO2")):
-            ok = full(sig, long_frame, "_w")
-            d = (d.withColumn(f"{name}_mean", F.when(ok, F.avg(sig).over(long_frame)))
+            ok = in_frame(f"_c_{sig}", long_lag) == F.col("_w")
+            d = (d.withColumn(f"{name}_mean", F.when(ok, in_frame(f"_s_{sig}", long_lag) / F.col("_w")))
                  .withColumn(f"{name}_std", F.when(ok, F.stddev_samp(sig).over(long_frame)))
                  .withColumn(f"{name}_min", F.when(ok, F.min(sig).over(long_frame)))
                  .withColumn(f"{name}_max", F.when(ok, F.max(sig).over(long_frame)))
                  .withColumn(f"{name}_slope", _slope(sig, long_lag)))
         if min_periods_short is None:
-            short_ok = full("spo2", short_frame, "_sw")
+            short_ok = in_frame("_c_spo2", short_lag) == F.col("_sw")
         else:
-            short_ok = F.count("spo2").over(short_frame) >= F.lit(min_periods_short)
+            short_ok = in_frame("_c_spo2", short_lag) >= F.lit(min_periods_short)
         d = (d.withColumn("SpO2_diff_5", F.col("spo2") - F.lag("spo2", 5).over(by_row))
              .withColumn("SpO2_min_short", F.when(short_ok, F.min("spo2").over(short_frame)))
              .withColumn("SpO2_slope_short", _slope("spo2", short_lag)))

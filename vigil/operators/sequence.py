@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 # Width of the time blocks used to number rows and find predecessors (1 hour).
 DEFAULT_TIME_BLOCK_MS = 3_600_000.0
 # Rows per block for windowed frames (a block also carries its halo rows).
-DEFAULT_BLOCK_ROWS = 50_000
+DEFAULT_BLOCK_ROWS = 8192
 # Scale of frame keys; frame sizes must not exceed it.
 FRAME_SCALE = 1 << 20
 
