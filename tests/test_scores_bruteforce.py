@@ -56,3 +56,37 @@ def test_vote_filter_alerts(spark, sf_small, scored):
         .set_index(["model", "recording_id", "line_no", "k", "n"]).sort_index()
     assert list(got.index) == list(want.index)
     assert (got["vote_alert"].values == want["vote_alert"].values).all()
+
+
+def _pick(train: pd.DataFrame, target: float) -> float:
+    p = int(train["y"].sum())
+    best = None
+    for t in sorted(train["score"].unique()):
+        sel = train[train["score"] >= t]
+        tp, fp = int(sel["y"].sum()), int((sel["y"] == 0).sum())
+        prec, rec = tp / (tp + fp), (tp / p if p else np.nan)
+        if p and rec >= target and (best is None or (prec, rec) > best[:2]):
+            best = (prec, rec, t)
+    return 0.5 if best is None else best[2]
+
+
+def test_fold_threshold_report(spark, sf_small, scored):
+    import duckdb
+    members = duckdb.connect().execute(
+        f"select distinct recording_id, fold from '{sf_small}/study_sets.parquet' where set_name = 'cohort_all'"
+    ).fetchdf()
+    got = scores.fold_threshold_report(spark, sf_small).toPandas().set_index(["model", "test_fold"])
+    rows = scored.drop(columns=["fold"]).merge(members, on="recording_id")
+    for model, g in rows.groupby("model"):
+        two = g.groupby("recording_id")["y"].nunique()
+        pool = g[g["recording_id"].isin(two[two >= 2].index)]
+        for k in sorted(members["fold"].unique()):
+            row = got.loc[(model, k)]
+            test, train = g[g["fold"] == k], pool[pool["fold"] != k]
+            if row["status"] != "ok":
+                continue
+            assert test["y"].nunique() == 2 and train["y"].nunique() == 2
+            thr = _pick(train, 0.8)
+            assert row["threshold"] == pytest.approx(thr)
+            a = test["score"] >= thr
+            assert row["TP"] == int((a & (test["y"] == 1)).sum()) and row["FP"] == int((a & (test["y"] == 0)).sum())
