@@ -9,7 +9,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def duckdb_statements() -> dict[str, str]:
     """Job name -> DuckDB SQL text."""
     folder = resources.files("vigil.plans").joinpath("sql")
     return {p.name.removesuffix(".sql"): p.read_text() for p in folder.iterdir()
