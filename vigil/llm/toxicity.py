@@ -18,9 +18,9 @@ from pyspark.sql import types as T
 from vigil.llm.groups import saved
 from vigil.llm.words import LOWER, batches
 
-SIZES = (4, 6)
+SIZES = (5, 7, 8)
 BITS = 20
-FEATURES = 4096
+FEATURES = 2048
 
 
 def _grams(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -38,7 +38,7 @@ def _grams(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, n
         yield (code * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - BITS), inside[:n]
 
 
-def _feature_sets(texts: pa.Array, chosen: np.ndarray | None = None) -> Iterator[list[np.ndarray]]:
+def feature_sets(texts: pa.Array, chosen: np.ndarray | None = None) -> Iterator[list[np.ndarray]]:
     """Distinct features of each text, for ranges of texts; only the chosen ones if given."""
     for _, _, data, bounds in batches(texts):
         found = []
@@ -52,11 +52,11 @@ def _feature_sets(texts: pa.Array, chosen: np.ndarray | None = None) -> Iterator
 
 
 @F.arrow_udf(T.ArrayType(T.IntegerType()))
-def _features(texts: pa.Array) -> pa.Array:
-    return pa.array((x for sets in _feature_sets(texts) for x in sets), pa.list_(pa.int32()))
+def text_features(texts: pa.Array) -> pa.Array:
+    return pa.array((x for sets in feature_sets(texts) for x in sets), pa.list_(pa.int32()))
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, penalty: float, steps: int = 400) -> tuple[np.ndarray, float]:
+def _logistic(x: np.ndarray, y: np.ndarray, penalty: float, steps: int = 250) -> tuple[np.ndarray, float]:
     """Weights and intercept of a ridge logistic regression, by accelerated gradient steps."""
     x = np.column_stack((x, np.ones(len(x), np.float32)))
     ridge = np.full(x.shape[1], penalty, np.float32)
@@ -93,23 +93,23 @@ class ToxicityModel:
             chosen[features] = True
             table = np.zeros(1 << BITS)
             table[features] = weights
-            sums = [table[x].sum() for sets in _feature_sets(texts, chosen) for x in sets]
+            sums = [table[x].sum() for sets in feature_sets(texts, chosen) for x in sets]
             return pa.array(1 / (1 + np.exp(-np.clip(np.array(sums, float) + intercept, -500, 500))), pa.float64())
 
         return score(text)
 
 
-def fit_toxicity(rows: DataFrame, text_col: str = "text", label_col: str = "toxic", *, most_rows: int = 6000, penalty: float = 1e-3) -> ToxicityModel:
+def fit_toxicity(rows: DataFrame, text_col: str = "text", label_col: str = "toxic", *, most_rows: int = 6000, penalty: float = 1e-4) -> ToxicityModel:
     """Fit on labelled rows (label 0 or 1), on at most ``most_rows`` of them, chosen by a hash of their texts.
 
     Rows with a null label are left out, null texts count as empty. Without
     rows of both labels every text scores the share of label 1 (0 without any
-    row). The driver gets the 4,096 most telling features and which of them
+    row). The driver gets the 2,048 most telling features and which of them
     each training row holds, so its memory is bounded.
     """
     source = rows.where(F.col(label_col).isNotNull()).select(F.col(label_col).cast("int").alias("y"), F.col(text_col).alias("text"))
     sample = source.orderBy(F.xxhash64("text"), "y").limit(most_rows)
-    sample = saved(sample.repartition(16, F.xxhash64("text")).select("y", _features("text").alias("features")), "toxicity-sample")
+    sample = saved(sample.repartition(16, F.xxhash64("text")).select("y", text_features("text").alias("features")), "toxicity-sample")
     sizes = {r["y"]: r["n"] for r in sample.groupBy("y").agg(F.count("*").alias("n")).collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not clean:
