@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vigil.llm import bpe, minhash, mixing, repeats, toxicity
+from vigil.llm import bpe, licenses, minhash, mixing, quality, repeats, topk, toxicity, vectors
 
 VOCABULARY = "word_bpe_49k.json"
 
@@ -43,3 +44,23 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document, a third of the labels held out."""
     return toxicity.held_out_toxicity(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected quality grade of every document, a third of the ratings held out."""
+    return quality.held_out_quality(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of 0.9 or more."""
+    return vectors.near_vectors(table(spark, data_dir, "embeddings"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth embedding with all others."""
+    return topk.top_products(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known licences that documents consist of or state in a line."""
+    return licenses.find_licenses(table(spark, data_dir, "documents"))
