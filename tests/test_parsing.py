@@ -14,7 +14,7 @@ def test_parse_number_accepts_only_plain_decimals(spark):
 
 
 def test_csv_fields_respect_quotes_and_empty_fields(spark):
-    lines = ['a,"b,c",d', "a,,b", "a,", "", '"x"']
+    lines = ['a,"b,c",d', "a,,b", "a,", "", '"x"', ",1000,c"]
     df = spark.createDataFrame([(x,) for x in lines], "l string")
     got = [r["f"] for r in df.select(F.transform(csv_fields(F.col("l")), unquote).alias("f")).collect()]
-    assert got == [["a", "b,c", "d"], ["a", "", "b"], ["a", ""], [""], ["x"]]
+    assert got == [["a", "b,c", "d"], ["a", "", "b"], ["a", ""], [""], ["x"], ["", "1000", "c"]]

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # One CSV field: a double-quoted field (which may hold commas) or a run of
-# non-comma characters, each preceded by the start of the line or a comma.
-CSV_FIELD = r'(?:^|,)("[^"]*"|[^,]*)'
+# non-comma characters, each preceded by a comma. The line gets one in front, so
+# that no match is empty and an empty first field counts.
+CSV_FIELD = r',("[^"]*"|[^,]*)'
 
 BYTE_ORDER_MARK = "﻿"
 
@@ -41,7 +42,7 @@ def parse_number(c: Column) -> Column:
 
 def csv_fields(line: Column) -> Column:
     """Split a CSV line at commas outside double quotes into an array."""
-    return F.regexp_extract_all(line, F.lit(CSV_FIELD), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), 1)
 
 
 def unquote(field: Column) -> Column:
