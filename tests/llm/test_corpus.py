@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from vigil.llm import bpe, chat, licenses, minhash, mixing, repeats, topk, toxicity, vectors
+from vigil.llm import bpe, chat, groups, licenses, minhash, mixing, repeats, topk, toxicity, vectors
 
 DOCS = "doc_id long, text string, source string, mix int"
 
@@ -109,3 +109,31 @@ def test_toxicity_finds_held_out_insults(spark):
     tests = spark.createDataFrame([("you blockhead now",), ("my friend now",), (None,), ("",)], "text string")
     scores = [r[0] for r in tests.coalesce(1).select(model.score(F.col("text"))).collect()]
     assert scores[0] > 0.5 > max(scores[1:])
+
+
+def test_groups_equal_those_of_plain_search(spark):
+    draw = random.Random(8)
+    links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(draw.randrange(200, 300), draw.randrange(200, 300)) for _ in range(80)]
+    lowest = {x: x for link in links for x in link}
+    for _ in lowest:
+        for a, b in links:
+            lowest[a] = lowest[b] = min(lowest[a], lowest[b])
+    found = {r["item"]: r["label"] for r in groups.connected(spark.createDataFrame(links, "a long, b long").where("a <> b").repartition(5)).collect()}
+    assert len({(lowest[x], label) for x, label in found.items()}) == len(set(found.values())) == len({lowest[x] for x in found})
+
+
+def test_large_buckets_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "SMALL_BUCKET", 2)
+    monkeypatch.setattr(minhash, "BLOCK", 3)
+    base, rows = _words(9, 300), []
+    for i in range(24):  # a chain: neighbours are near copies, its ends are not
+        rows.append((i, " ".join(_words(10, 12 * i) + base[12 * i:]), "a", 0))
+    sets = [{tuple(t.split()[k:k + 4]) for k in range(297)} for _, t, _, _ in rows]
+    lowest = list(range(24))
+    for _ in rows:
+        for a in range(24):
+            for b in range(24):
+                if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                    lowest[a] = lowest[b] = min(lowest[a], lowest[b])
+    found = {r["doc_id"]: r["component_id"] for r in minhash.near_duplicates(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == dict(enumerate(lowest))

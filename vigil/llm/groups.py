@@ -47,9 +47,11 @@ def connected(links: DataFrame) -> DataFrame:
     """Group the items that links (a, b: long) connect, directly or through others: (item, label).
 
     Every item that occurs in a link gets a row; items of one group share the
-    label, which is one of them. Each round every item joins the neighbour with
-    the lowest hash, and the links move along, so the number of rounds grows
-    with the logarithm of the longest chain. Links are thinned to a forest
+    label, which is one of them. Each round every item joins its lowest
+    neighbour, and the links move along. That gathers a star at once, as thinned
+    links have their lowest item in the middle. In every third round the lowest
+    hash counts instead, so the number of rounds grows with the logarithm of
+    the longest chain, however it is numbered. Links are thinned to a forest
     within each partition before they are shuffled, so no item is a hot key.
     """
     links = saved(links.mapInPandas(_thin, "a long, b long"), "links")
@@ -57,7 +59,7 @@ def connected(links: DataFrame) -> DataFrame:
     turn = 0
     while not links.isEmpty():
         turn += 1
-        rank = lambda x: F.struct(F.xxhash64(F.lit(turn), x), x.alias("item"))
+        rank = lambda x: F.struct((x if turn % 3 else F.xxhash64(F.lit(turn), x)).alias("rank"), x.alias("item"))
         ends = links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("x")).select("x.*")
         ups = saved(ends.groupBy(F.col("a").alias("item")).agg(F.min(rank(F.col("b"))).alias("low"))
                     .select("item", F.least("low", rank(F.col("item")))["item"].alias("up")), "ups")

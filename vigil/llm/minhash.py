@@ -78,7 +78,7 @@ def _full_sets(size: int):
 
 
 def _compare_block(percent: int):
-    """Links across groups among the documents of two blocks of one bucket, thinned to a forest."""
+    """Links between the groups that documents of two blocks of one bucket belong to, thinned to a forest."""
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.drop_duplicates("set")
@@ -98,8 +98,7 @@ def _compare_block(percent: int):
         label = frame["label"].to_numpy()
         linked = (100 + percent) * shared.astype(np.int64) >= percent * (sizes[:, None] + sizes)
         a, b = np.nonzero(np.triu(linked & (label[:, None] != label), 1))
-        items = frame["set"].to_numpy()
-        a, b = forest(items[a].tolist(), items[b].tolist())
+        a, b = forest(label[a].tolist(), label[b].tolist())
         return pd.DataFrame({"a": a, "b": b}, dtype="int64")
 
     return compare
@@ -168,7 +167,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "set", "label").join(full, "set"))
     more = saved(cells.groupBy("key", "i", "j").applyInPandas(_compare_block(percent), "a long, b long"), "more-links")
     if not more.isEmpty():
-        groups = connected(links.union(more))
+        merged = connected(more).select(F.col("item").alias("label"), F.col("label").alias("joined"))
+        groups = (groups.union(large.select("set", "label")).distinct().join(merged, "label", "left")
+                  .select("item", F.coalesce("joined", "label").alias("label")))
 
     found = sketch.join(groups.withColumnRenamed("item", "set"), "set", "left").select("id", "n_shingles", "set", label.alias("label"))
     least = found.where("n_shingles > 0").groupBy("label").agg(F.min("id").alias("least"))
