@@ -116,9 +116,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     A pair at exactly 80 % meets in at least one table with probability
     0.9996, and more similar pairs more surely. Documents with equal sets are
     compared once. In a bucket of up to 50 sets all pairs are confirmed. In a
-    larger one all are compared with its most central set, and buckets that
-    still hold several groups are then compared in blocks inside tasks, so
-    no bucket is collected whole and none is cut short.
+    larger one all are compared with its most central set. Those outside its
+    group are then compared with all others in blocks inside tasks, so no
+    bucket is collected whole and none is cut short.
 
     Null and empty texts have no shingles and link with nothing. Repeated rows
     fall into one group. A null id never becomes a component_id; a group
@@ -158,12 +158,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = connected(links)
 
     label = F.coalesce("label", "set")
-    large = members.where(F.col("n") > SMALL_BUCKET).join(groups.withColumnRenamed("item", "set"), "set", "left").select("key", "n", "set", label.alias("label"))
-    split = large.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("key")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("set"), blocks).cast("int")
-    cells = (large.join(split, "key").withColumn("blocks", blocks).withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    large = (members.where(F.col("n") > SMALL_BUCKET).join(groups.withColumnRenamed("item", "set"), "set", "left")
+             .select("key", "centre", "set", label.alias("label")))
+    # Members of the centre's group are linked already, so each block pair needs a block of others.
+    core = large.where("set = centre").select("key", F.col("label").alias("core"))
+    large = saved(large.join(core, "key").select("key", "set", "label", (F.col("label") != F.col("core")).alias("apart")), "large-buckets")
+    split = (large.groupBy("key").agg(F.count_if("apart").alias("apart"), F.count_if(~F.col("apart")).alias("near")).where("apart > 0")
+             .select("key", F.ceil(F.col("apart") / BLOCK).cast("int").alias("outer"), F.ceil(F.col("near") / BLOCK).cast("int").alias("inner")))
+    spot = F.xxhash64("set")
+    own = F.when(F.col("apart"), F.pmod(spot, "outer")).otherwise(F.col("outer") + F.pmod(spot, "inner")).cast("int")
+    facing = F.when(F.col("apart"), F.col("outer") + F.col("inner")).otherwise(F.col("outer"))
+    cells = (large.join(split, "key").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), facing - 1)))
              .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "set", "label").join(full, "set"))
     more = saved(cells.groupBy("key", "i", "j").applyInPandas(_compare_block(percent), "a long, b long"), "more-links")
     if not more.isEmpty():
