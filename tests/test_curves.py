@@ -74,3 +74,10 @@ def test_churn_counts(spark):
     df = spark.createDataFrame([(0, a, b, c) for a, b, c in zip(y, before, after)], "g int, y int, b int, a int")
     r = churn_counts(df, ["g"], F.col("b") == 1, F.col("a") == 1, F.col("y") == 1).first()
     assert (r["added"], r["removed"], r["recovered"], r["lost"]) == (2, 1, 1, 1)
+
+
+def test_null_group_is_a_group(spark):
+    rows = spark.createDataFrame([(ward, s / 4, s % 2) for ward in ("a", None) for s in range(4)], "ward string, score double, y int")
+    found = {r["ward"]: r for r in cv.roc_auc(cv.curve_table(rows, ["ward"]), ["ward"]).collect()}
+    assert set(found) == {"a", None}
+    assert found[None]["n_pos"] == 2 and found[None]["roc_auc"] == found["a"]["roc_auc"] == 0.75

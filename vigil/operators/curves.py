@@ -29,6 +29,12 @@ def score_counts(rows: DataFrame, keys: Sequence[str], score: str = "score", y:
                  (F.count(F.lit(1)) - F.sum(F.col(y))).cast("long").alias("neg")))
 
 
+def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on group keys; rows whose key is null form a group like any other."""
+    other = right.withColumnsRenamed({k: f"_of_{k}" for k in keys})
+    return left.join(other, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys], how).drop(*[f"_of_{k}" for k in keys])
+
+
 def running_from_top(counts: DataFrame, keys: Sequence[str], cols: Sequence[str] = ("pos", "neg"),
                      order: str = "score", band_width: float = BAND_WIDTH) -> DataFrame:
     """Add ``cum_<c>``: sums of ``c`` over rows of the group with ``order`` >= this row's.
@@ -45,7 +51,7 @@ def running_from_top(counts: DataFrame, keys: Sequence[str], cols: Sequence[str]
     above = Window.partitionBy(*keys).orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
     band_tot = band_tot.select(*keys, "_band", *[
         F.coalesce(F.sum(f"_bt_{c}").over(above), F.lit(0)).alias(f"_off_{c}") for c in cols])
-    d = d.join(band_tot, [*keys, "_band"])
+    d = join_groups(d, band_tot, [*keys, "_band"])
     for c in cols:
         d = d.withColumn(f"cum_{c}", (F.col(f"_off_{c}") + F.col(f"_loc_{c}")).cast("long"))
     return d.drop("_band", *[f"_loc_{c}" for c in cols], *[f"_off_{c}" for c in cols])
@@ -73,8 +79,8 @@ def curve_from_counts(counts: DataFrame, keys: Sequence[str], positives: DataFra
     keys = list(keys)
     tot = group_totals(counts, keys)
     if positives is not None:
-        tot = tot.drop("P").join(positives.select(*keys, "P"), keys, "left")
-    c = running_from_top(counts.withColumn("one", F.lit(1).cast("long")), keys, ("pos", "neg", "one")).join(tot, keys)
+        tot = join_groups(tot.drop("P"), positives.select(*keys, "P"), keys, "left")
+    c = join_groups(running_from_top(counts.withColumn("one", F.lit(1).cast("long")), keys, ("pos", "neg", "one")), tot, keys)
     tp, fp = F.col("cum_pos"), F.col("cum_neg")
     fn = F.col("P") - tp
     return c.select(
