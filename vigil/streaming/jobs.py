@@ -20,7 +20,6 @@ from vigil.plans.scores import merge_scores
 from vigil.streaming.maintain import RecordingStream, read_stream, touched
 
 SAMPLE_COLS = ["recording_id", "line_no", "t_ms", "hr", "spo2", "arrived_at"]
-LATENESS = "2 days"
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
@@ -32,15 +31,14 @@ def _parsed(lines: DataFrame) -> DataFrame:
 def ingest_trend_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream trend lines into a clean sample table keyed by (recording_id, line_no).
 
-    Repeated deliveries are exact copies with the same arrival time, so they
-    are dropped by the stream's de-duplication state, which is kept for two
-    days of arrival time. Lines without a usable time go to a quarantine
+    Repeated deliveries are exact copies, dropped by the stream's state. It
+    keeps the key of every line, so a line counts however late it arrives.
+    Lines without a usable time go to a quarantine
     table with their raw fields and a reason.
     """
     job = RecordingStream(spark, root, "ingest")
     stream = (read_stream(spark, data_dir, "trend_samples")
-              .withWatermark("arrived_at", LATENESS)
-              .dropDuplicatesWithinWatermark(["recording_id", "line_no"]))
+              .dropDuplicates(["recording_id", "line_no"]))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = _parsed(batch)
