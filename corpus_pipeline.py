@@ -29,7 +29,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, the one with the smallest id, of each group that shares 80 % of its five-word shingles."""
-    rows = docs.withColumn("row", F.struct("doc_id", F.monotonically_increasing_id().alias("place")))
+    # The place depends on how the files are split, so it is written once and read by all that follows.
+    rows = saved(docs.withColumn("row", F.struct("doc_id", F.monotonically_increasing_id().alias("place"))), "placed-documents")
     kept = near_duplicates(rows, "row", shingle=5).where("kept").select("row")
     return rows.join(kept, "row", "left_semi").select(*docs.columns)
 
