@@ -1,14 +1,15 @@
-"""Near-duplicate vectors by sorted projection passes.
+"""Near-duplicate vectors by buckets of random hyperplanes.
 
-In each pass vectors are sorted by the concatenated bits of random hashes, and
-each is compared with the neighbours in a window. Verified pairs of all passes
-are joined into groups. The links of a group are then counted exactly in
-blocks, so that groups larger than a window lose none.
+In each pass the signs of a vector's products with a few random vectors name
+its bucket, and all vectors of a bucket are compared. The number of passes
+grows with the table, so that a pair is found equally surely at every size.
+Linked pairs are joined into groups. The links of a group are then counted
+exactly in blocks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
 import numpy as np
 import pandas as pd
@@ -17,24 +18,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vigil.llm.groups import connected, forest, saved
+from vigil.llm.groups import connected, saved
 
-WINDOW = 1024
-PASSES = 10
+MISSED = 1e-4
 BLOCK = 2048
 
 
-@F.arrow_udf(T.ArrayType(T.LongType()))
-def _sort_keys(vectors: pa.Array) -> pa.Array:
-    planes: dict[int, np.ndarray] = {}
-    keys = []
-    for vector in vectors:
-        x = np.array(vector.as_py())
-        if len(x) not in planes:
-            planes[len(x)] = np.random.default_rng(len(x)).normal(size=(PASSES * 60, len(x)))
-        bits = (planes[len(x)] @ (x / np.abs(x).max()) > 0).reshape(PASSES, 60)
-        keys.append(bits @ (1 << np.arange(59, -1, -1)))
-    return pa.array(keys, pa.list_(pa.int64()))
+def hashing(n: int, least: float) -> tuple[int, int]:
+    """Signs per bucket and number of passes for ``n`` vectors.
+
+    Evenly spread vectors fill a bucket with up to ``BLOCK``. A pair at the
+    cosine ``least`` shares no bucket with a probability of at most ``MISSED``.
+    """
+    same = 1 - math.acos(min(1.0, max(-1.0, least))) / math.pi
+    # From a right angle on, more passes cost more than smaller buckets save.
+    signs = math.ceil(math.log2(max(1, n / BLOCK))) if same > 0.5 else 0
+    met = same ** signs
+    return signs, 1 if met == 1 else math.ceil(math.log(MISSED) / math.log1p(-met))
+
+
+def _buckets(signs: int, passes: int):
+    @F.arrow_udf(T.ArrayType(T.LongType()))
+    def buckets(vectors: pa.Array) -> pa.Array:
+        planes: dict[int, np.ndarray] = {}
+        found = []
+        for vector in vectors:
+            x = np.array(vector.as_py(), float)
+            if len(x) not in planes:
+                planes[len(x)] = np.random.default_rng(len(x)).normal(size=(passes * signs, len(x)))
+            bits = (planes[len(x)] @ (x / np.abs(x).max()) > 0).reshape(passes, signs)
+            found.append((np.arange(passes) << signs) + bits @ (1 << np.arange(signs)))
+        return pa.array(found, pa.list_(pa.int64()))
+
+    return buckets
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:
@@ -43,19 +59,21 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _neighbours(least: float):
-    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = None
-        for frame in frames:
-            for low in range(0, len(frame), WINDOW):
-                new = frame.iloc[low:low + WINDOW]
-                both = new if held is None else pd.concat((held, new))
-                for _, same in both.groupby("length"):
-                    x, ids = _unit(same["embedding"]), same["item"].to_numpy()
-                    a, b = np.nonzero(np.triu(x @ x.T >= least, 1))
-                    a, b = forest(ids[a].tolist(), ids[b].tolist())
-                    yield pd.DataFrame({"a": a, "b": b}, dtype="int64")
-                held = both.iloc[-WINDOW:]
+def _compare(least: float):
+    """Links that connect what the pairs of a frame connect: each vector with the first of its group."""
+
+    def compare(frame: pd.DataFrame) -> pd.DataFrame:
+        x, items = _unit(frame["embedding"]), frame["item"].to_numpy()
+        linked = x @ x.T >= least
+        np.fill_diagonal(linked, False)
+        first, left = np.arange(len(x)), np.ones(len(x), bool)
+        for start in np.flatnonzero(linked.any(axis=1)):
+            reached = np.array([start]) if left[start] else np.zeros(0, int)
+            while len(reached):
+                left[reached], first[reached] = False, start
+                reached = np.flatnonzero(linked[reached].any(axis=0) & left)
+        joined = first != np.arange(len(x))
+        return pd.DataFrame({"a": items[joined], "b": items[first[joined]]}, dtype="int64")
 
     return compare
 
@@ -83,22 +101,49 @@ def near_vectors(vectors: DataFrame, *, least: float = 0.9) -> DataFrame:
     directly), component_id (the smallest vec_id that links reach) and kept
     (whether that is its own). Equal vectors are compared once and count as
     linked. A vector that is null, zero or empty, or holds null or non-finite
-    components, links with nothing, nor do vectors of different lengths. A
-    pair is missed only if no pass brings its group together.
+    components, links with nothing, nor do vectors of different lengths.
+
+    A pair at the cosine ``least`` is compared with a probability of 0.9999 at
+    least, whatever the size of the table, and closer pairs more surely. Large
+    buckets are first compared within blocks. Then all that lie outside the
+    bucket's largest group are compared with the whole bucket.
     """
     sound = (F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
              & F.exists("embedding", lambda x: x != 0))
     rows = vectors.select("vec_id", "embedding", F.when(sound, F.xxhash64("embedding")).alias("item"))
     items = rows.where("item is not null").groupBy("item").agg(
         F.first("embedding").alias("embedding"), F.count("*").alias("copies"), F.min("vec_id").alias("least"))
-    items = saved(items.withColumn("length", F.size("embedding")).withColumn("keys", _sort_keys("embedding")), "distinct-vectors")
-
-    links = None
-    for turn in range(PASSES):
-        ordered = items.select("item", "embedding", "length", F.col("keys")[turn].alias("key")).repartitionByRange("key", "item").sortWithinPartitions("key", "item")
-        found = saved(ordered.mapInPandas(_neighbours(least), "a long, b long"), "near-vectors")
-        links = found if links is None else links.union(found)
-    groups = saved(connected(links).join(items.select("item", "embedding", "copies", "least"), "item"), "vector-groups")
+    items = saved(items.withColumn("length", F.size("embedding")), "distinct-vectors")
+
+    bucket = ["length", "bucket"]
+    placed = items.select("item", "length", F.explode(_buckets(*hashing(items.count(), least))("embedding")).alias("bucket"))
+    placed = saved(placed, "vector-buckets")
+    spot = F.xxhash64("item", "bucket")
+    full = placed.groupBy(bucket).agg(F.count("*").alias("n")).where(F.col("n") > BLOCK)
+    parts = placed.join(full, bucket, "left").withColumn("i", F.pmod(spot, F.coalesce(F.ceil(F.col("n") / BLOCK), F.lit(1))).cast("int"))
+
+    def compared(cells: DataFrame) -> DataFrame:
+        return saved(cells.join(items.select("item", "embedding"), "item").groupBy(*bucket, "i", "j")
+                     .applyInPandas(_compare(least), "a long, b long"), "near-vectors")
+
+    links = compared(parts.select(*bucket, "item", "i", F.lit(0).alias("j")))
+    known = connected(links)
+
+    # Members of a bucket's largest group are linked already, so each further block pair needs a block of others.
+    large = saved(placed.join(full, bucket).join(known, "item", "left").select(*bucket, "item", F.coalesce("label", "item").alias("label")), "full-buckets")
+    groups_in = large.groupBy(*bucket, "label").agg(F.count("*").alias("n"))
+    split = (groups_in.groupBy(bucket).agg(F.max(F.struct("n", "label")).alias("core"), F.sum("n").alias("n")).where("n > core.n")
+             .select(*bucket, F.col("core.label").alias("core"), F.ceil((F.col("n") - F.col("core.n")) * 2 / BLOCK).cast("int").alias("outer"),
+                     F.ceil(F.col("core.n") * 2 / BLOCK).cast("int").alias("inner")))
+    apart = F.col("label") != F.col("core")
+    own = F.when(apart, F.pmod(spot, "outer")).otherwise(F.col("outer") + F.pmod(spot, "inner")).cast("int")
+    facing = F.when(apart, F.col("outer") + F.col("inner")).otherwise(F.col("outer"))
+    cells = (large.join(split, bucket).withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), facing - 1))).where("own <> other")
+             .select(*bucket, "item", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+    more = compared(cells)
+    if not more.isEmpty():
+        known = connected(links.union(more))
+    groups = saved(known.join(items.select("item", "embedding", "copies", "least"), "item"), "vector-groups")
 
     sizes = groups.groupBy("label").agg(F.count("*").alias("n"), F.min("least").alias("component_id"))
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
