@@ -22,6 +22,12 @@ SPELLINGS = {
     "sublicence": "sublicense",
 }
 
+# A line is a copyright notice if a sign, a year or "by" goes with the word, or if it is a paragraph of its own:
+# licence texts, too, have lines that begin with the word.
+YEAR = r"[<\[{]?(?:year|yyyy|\d{4})"
+NOTICE = (rf"(?m)^[^\p{{L}}\n]*(?:copyright[ \t:]*(?:\(c\)|©|by\b|{YEAR})|\(c\)[ \t]*(?:copyright\b|{YEAR})|©)[^\n]*$"
+          r"|(?<=\A|\n[ \t\r]{0,9}\n)[^\p{L}\n]*copyright\b[^\n]*(?=\n[ \t\r]*(?:\n|\z)|\z)")
+
 # Known licence texts and the notices that stand for them.
 KNOWN = [
     ("MIT", "Released under the MIT License."),
@@ -47,10 +53,17 @@ COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER I
 OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""),
 ]
 
+# Titles that often stand above a text which has none of its own.
+TITLES = {
+    "ISC": ["ISC License", "The ISC License"],
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
+}
+KNOWN = [(name, f"{title}\n{text}") for name, text in KNOWN if "\n" in text for title in TITLES.get(name, [])] + KNOWN
+
 
 def canonical_digest(text: Column) -> Column:
     """SHA-256 of a text's canonical form; null if no letter or digit is left."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n]*(copyright\b|\(c\)|©)[^\n]*$", " ")
+    text = F.regexp_replace(F.lower(text), NOTICE, " ")
     text = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
     for spelling, usual in SPELLINGS.items():
         text = F.regexp_replace(text, rf"\b{spelling}\b", usual)
