@@ -1,11 +1,16 @@
 """Recognising licence texts by the digest of their canonical form.
 
 Two texts have the same canonical form if they differ only in letter case,
-punctuation, white space, copyright lines or equivalent spellings.
+punctuation, white space, copyright lines, equivalent spellings or the names of
+those whom the text protects.
 """
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +19,7 @@ SPELLINGS = {
     "acknowledgement": "acknowledgment",
     "favour": "favor",
     "fulfil": "fulfill",
+    "http": "https",
     "licence": "license",
     "licences": "licenses",
     "licenced": "licensed",
@@ -28,6 +34,16 @@ YEAR = r"[<\[{]?(?:year|yyyy|\d{4})"
 NOTICE = (rf"(?m)^[^\p{{L}}\n]*(?:copyright[ \t:]*(?:\(c\)|©|by\b|{YEAR})|\(c\)[ \t]*(?:copyright\b|{YEAR})|©)[^\n]*$"
           r"|(?<=\A|\n[ \t\r]{0,9}\n)[^\p{L}\n]*copyright\b[^\n]*(?=\n[ \t\r]*(?:\n|\z)|\z)")
 
+# Parts of canonical texts that differ from copy to copy, and what stays of them.
+VARYING = [
+    (r"\b(neither the name) .{1,200}? (nor the names)\b", "$1 $2"),
+    (r"\b(software is provided) by .{1,200}? (as is)\b", "$1 $2"),
+    (r"\b(in no event shall) .{1,200}? (be liable)\b", "$1 $2"),
+    (r"\b(?:51 franklin|59 temple|675 mass) .{1,60}? usa\b", ""),
+    (r"\ball rights reserved\b", ""),
+    (r" +", " "),
+]
+
 # Known licence texts and the notices that stand for them.
 KNOWN = [
     ("MIT", "Released under the MIT License."),
@@ -55,19 +71,49 @@ OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR
 
 # Titles that often stand above a text which has none of its own.
 TITLES = {
-    "ISC": ["ISC License", "The ISC License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The 2-Clause BSD License", 'BSD 2-Clause "Simplified" License'],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The 3-Clause BSD License", 'BSD 3-Clause "New" or "Revised" License'],
+    "ISC": ["ISC License", "ISC License (ISC)", "The ISC License"],
     "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
 }
+END = "END OF TERMS AND CONDITIONS"
+
+
+def _standard_texts() -> list[tuple[str, str]]:
+    """Full texts of common licences, also without numbers of short lists and without what follows the terms."""
+    found = []
+    for file in sorted(files("vigil.llm").joinpath("license_texts").iterdir(), key=lambda x: x.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text("utf-8")
+        found.append((name, text))
+        if name.startswith("BSD-"):
+            found.append((name, re.sub(r"(?m)^\d\. ", "", text)))
+        if END in text:
+            found += [(name, text[:text.index(END)]), (name, text[:text.index(END)] + END)]
+    return found
+
+
+KNOWN = _standard_texts() + KNOWN
 KNOWN = [(name, f"{title}\n{text}") for name, text in KNOWN if "\n" in text for title in TITLES.get(name, [])] + KNOWN
 
 
-def canonical_digest(text: Column) -> Column:
-    """SHA-256 of a text's canonical form; null if no letter or digit is left."""
+def canonical(text: Column) -> Column:
+    """Canonical form of a text; null if no letter or digit is left."""
     text = F.regexp_replace(F.lower(text), NOTICE, " ")
-    text = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
+    text = F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")
     for spelling, usual in SPELLINGS.items():
         text = F.regexp_replace(text, rf"\b{spelling}\b", usual)
-    return F.when(text != "", F.sha2(text, 256))
+    for part, rest in VARYING:
+        text = F.regexp_replace(text, part, rest)
+    return F.nullif(F.trim(text), F.lit(""))
+
+
+def telling_words(known: list[str]) -> list[str]:
+    """A few long words, in all their spellings, of which every known canonical text holds one."""
+    chosen: list[str] = []
+    for words in sorted((set(text.split()) for text in known), key=lambda x: (len(x), sorted(x))):
+        if not words & set(chosen):
+            chosen.append(max(words, key=lambda x: (len(x), x)))
+    return chosen + [spelling for spelling, usual in SPELLINGS.items() if set(usual.split()) & set(chosen)]
 
 
 def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", known: list[tuple[str, str]] = KNOWN) -> DataFrame:
@@ -76,16 +122,18 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     One row per document and licence: whether the entire text is the licence,
     and how many lines are. Documents without any have no row; neither have
     null and empty texts. Repeated rows with one id are counted together. The
-    table of known digests is as long as ``known`` and is broadcast.
+    table of known digests is as long as ``known`` and is broadcast. Texts
+    without any word that tells a known text get no digest.
     """
     texts = docs.sparkSession.createDataFrame(known, "license string, known_text string")
-    digests = F.broadcast(texts.select("license", canonical_digest(F.col("known_text")).alias("digest")).distinct())
+    texts = texts.select("license", canonical(F.col("known_text")).alias("form")).where("form is not null").distinct()
+    digests = F.broadcast(texts.select("license", F.sha2("form", 256).alias("digest")))
+    words = telling_words([r["form"] for r in texts.collect()])
+    telling = lambda text: reduce(lambda found, word: found | F.lower(text).contains(word), words, F.lit(False))
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    # Every known text speaks of a licence, a permission or its short name, so other lines need no digest.
-    telling = r"(?i)licen[sc]|permission|\bCC\b"
-    whole = source.where(F.col("text").rlike(telling)).select("id", "text", F.lit(True).alias("whole"))
+    whole = source.where(telling(F.col("text"))).select("id", "text", F.lit(True).alias("whole"))
     lines = (whole.where(F.instr("text", "\n") > 0)
-             .select("id", F.explode(F.filter(F.split("text", "\n"), lambda x: x.rlike(telling))).alias("text"), F.lit(False).alias("whole")))
-    found = whole.union(lines).withColumn("digest", canonical_digest(F.col("text"))).join(digests, "digest")
+             .select("id", F.explode(F.filter(F.split("text", "\n"), telling)).alias("text"), F.lit(False).alias("whole")))
+    found = whole.union(lines).withColumn("digest", F.sha2(canonical(F.col("text")), 256)).join(digests, "digest")
     return (found.groupBy("id", "license").agg(F.max("whole").alias("whole_text"), F.count_if(~F.col("whole")).alias("lines"))
             .withColumnRenamed("id", id_col))
