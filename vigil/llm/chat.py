@@ -1,7 +1,7 @@
 """Formatting of chat records with different layouts as one training text.
 
-The layout of a JSON record is told by its fingerprint, a digest of its nested
-field paths, which selects a mapping to turns. The text marks each turn with
+The layout of a JSON record is told by its fingerprint, a digest of those of its
+nested field paths that a mapping uses, which selects a mapping to turns. The text marks each turn with
 control strings; where a turn itself holds one, a backslash is put into it.
 """
 
@@ -9,23 +9,27 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from hashlib import sha256
+from itertools import combinations
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Field paths of known layouts, [] for list items, and how they become turns:
+# Field paths of known layouts, [] for list items and [0] for an empty list, and how they become turns:
 # either (list, role field, text field, names of roles) or pairs of a role and its field.
+# A record with the fields of several layouts has the first of them.
 LAYOUTS = [
     (("messages[].content", "messages[].role"), ("messages", "role", "content", {})),
     (("conversations[].from", "conversations[].value"), ("conversations", "from", "value", {"human": "user", "gpt": "assistant"})),
     (("prompt", "response"), (("user", "prompt"), ("assistant", "response"))),
     (("completion", "prompt"), (("user", "prompt"), ("assistant", "completion"))),
-    (("instruction", "output"), (("user", "instruction"), ("assistant", "output"))),
     (("input", "instruction", "output"), (("system", "instruction"), ("user", "input"), ("assistant", "output"))),
+    (("instruction", "output"), (("user", "instruction"), ("assistant", "output"))),
+    (("messages[0]",), ("messages", "role", "content", {})),
+    (("conversations[0]",), ("conversations", "from", "value", {})),
 ]
 MARKS = {"user": ("[INST] ", " [/INST]"), "assistant": ("<s>", "</s>")}
 CONTROL = re.compile(r"([\[<])(\\*)(?=/?(?:INST\]|s>|TURN[ \]]))")
@@ -34,7 +38,7 @@ TURN = re.compile(r"\[INST\] (.*?) \[/INST\]|<s>(.*?)</s>|\[TURN (\d+)\](.*?)\[/
 
 
 def paths(value: object, at: str = "") -> Iterator[str]:
-    """Paths of all plain values in a record; an empty list or object counts as one."""
+    """Paths of all plain values in a record; an empty object counts as one, and so does an empty list, marked [0]."""
     if isinstance(value, dict) and value:
         for name, inner in value.items():
             yield from paths(inner, f"{at}.{name}" if at else name)
@@ -42,25 +46,34 @@ def paths(value: object, at: str = "") -> Iterator[str]:
         for inner in value:
             yield from paths(inner, at + "[]")
     else:
-        yield at
+        yield f"{at}[0]" if value == [] else at
 
 
-def fingerprint(found: Iterator[str]) -> str:
+def fingerprint(found: Iterable[str]) -> str:
     return sha256("\n".join(sorted(set(found))).encode()).hexdigest()
 
 
-MAPPINGS = {fingerprint(iter(fields)): mapping for fields, mapping in LAYOUTS}
+USED = sorted({path for fields, _ in LAYOUTS for path in fields})
+MAPPINGS = {fingerprint(some): mapping for n in range(len(USED) + 1) for some in combinations(USED, n)
+            for fields, mapping in reversed(LAYOUTS) if set(fields) <= set(some)}
 
 
 def turns(record: object) -> list[tuple[str, str]] | None:
-    """Role and text of each turn, or None if the layout is unknown."""
-    mapping = MAPPINGS.get(fingerprint(paths(record)))
+    """Role and text of each turn, or None if the layout is unknown or a role or text has parts of its own."""
+    mapping = MAPPINGS.get(fingerprint(set(USED).intersection(paths(record))))
     if mapping is None:
         return None
     if isinstance(mapping[0], tuple):
-        return [(role, str(record[field] or "")) for role, field in mapping]
-    items, role, text, names = mapping
-    return [(names.get(x.get(role), x.get(role) or ""), str(x.get(text) or "")) for x in record[items]]
+        found, names = [(role, record[field]) for role, field in mapping], {}
+    else:
+        items, role, text, names = mapping
+        if not all(isinstance(x, dict) for x in record[items]):
+            return None
+        found = [(x.get(role), x.get(text)) for x in record[items]]
+    if any(x and isinstance(x, (dict, list)) for turn in found for x in turn):
+        return None
+    found = [(str(role or ""), str(text or "")) for role, text in found]
+    return [(names.get(role, role), text) for role, text in found]
 
 
 def escape(text: str) -> str:
