@@ -68,12 +68,13 @@ class QualityModel:
 def fit_quality(rows: DataFrame, text_col: str = "text", grade_col: str = "quality", *, most_rows: int = 6000, penalty: float = 1e-4) -> QualityModel:
     """Fit on graded rows (any whole numbers), at most ``most_rows`` of them, chosen by a hash of their texts.
 
-    Rows with a null grade are left out and null texts count as empty. With
+    Copies with one grade count once, so that they cannot fill the sample. Rows
+    with a null grade are left out and null texts count as empty. With
     one grade only, every text gets it; without any, the grade is 0. The
     driver gets the 2,048 features most correlated with the grade.
     """
     source = rows.where(F.col(grade_col).isNotNull()).select(F.col(grade_col).cast("double").alias("y"), F.col(text_col).alias("text"))
-    sample = source.orderBy(F.xxhash64("text"), "y").limit(most_rows).repartition(16, F.xxhash64("text"))
+    sample = source.distinct().orderBy(F.xxhash64("text"), "y").limit(most_rows).repartition(16, F.xxhash64("text"))
     sample = saved(sample.select("y", text_features("text").alias("features")), "quality-sample")
     n, mean = sample.agg(F.count("*"), F.avg("y")).first()
     counts = sample.select("y", F.explode("features").alias("f")).groupBy("f").agg(F.count("*").alias("n"), F.sum(F.col("y") - F.lit(mean or 0.0)).alias("lean"))

@@ -102,13 +102,14 @@ class ToxicityModel:
 def fit_toxicity(rows: DataFrame, text_col: str = "text", label_col: str = "toxic", *, most_rows: int = 6000, penalty: float = 1e-4) -> ToxicityModel:
     """Fit on labelled rows (label 0 or 1), on at most ``most_rows`` of them, chosen by a hash of their texts.
 
-    Rows with a null label are left out, null texts count as empty. Without
+    Copies with one label count once, so that they cannot fill the sample. Rows
+    with a null label are left out, null texts count as empty. Without
     rows of both labels every text scores the share of label 1 (0 without any
     row). The driver gets the 2,048 most telling features and which of them
     each training row holds, so its memory is bounded.
     """
     source = rows.where(F.col(label_col).isNotNull()).select(F.col(label_col).cast("int").alias("y"), F.col(text_col).alias("text"))
-    sample = source.orderBy(F.xxhash64("text"), "y").limit(most_rows)
+    sample = source.distinct().orderBy(F.xxhash64("text"), "y").limit(most_rows)
     sample = saved(sample.repartition(16, F.xxhash64("text")).select("y", text_features("text").alias("features")), "toxicity-sample")
     sizes = {r["y"]: r["n"] for r in sample.groupBy("y").agg(F.count("*").alias("n")).collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
