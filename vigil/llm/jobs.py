@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import bpe, licenses, minhash, mixing, quality, repeats, topk, toxicity, vectors
+from vigil.llm import bpe, codes, licenses, middle, minhash, mixing, pages, quality, repeats, topk, toxicity, vectors
 
 VOCABULARY = "word_bpe_49k.json"
 
@@ -64,3 +64,18 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known licences that documents consist of or state in a line."""
     return licenses.find_licenses(table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return pages.extract_pages(table(spark, data_dir, "pages"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings compressed to sixteen bytes each, with what that loses."""
+    return codes.code_report(table(spark, data_dir, "embeddings"))
+
+
+def fill_in_middle_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of all documents rearranged for fill-in-the-middle training and restored again."""
+    return middle.middle_digests(table(spark, data_dir, "documents"))

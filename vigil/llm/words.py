@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BLANK = np.zeros(256, bool)
 BLANK[[9, 10, 11, 12, 13, 32]] = True
@@ -69,18 +70,21 @@ class Words:
         return np.repeat(self.first[1:], np.diff(self.first))
 
 
-def batches(texts: pa.Array, most_bytes: int = 1 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def batches(texts: pa.Array, most_bytes: int = 1 << 18) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a string array into row ranges of about ``most_bytes``; a longer text comes alone and whole.
 
     Yields first row, row after the last, the bytes, and the bounds of the texts in them. Null counts as empty.
+    Only one range at a time is converted, so a large batch takes little more memory than it has.
     """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
-    texts = texts.cast(pa.large_string()).fill_null("")
-    bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset: texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    ends = np.cumsum(sizes, dtype=np.int64)
     row = 0
     while row < len(texts):
-        end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + most_bytes, "right")) - 1)
-        yield row, end, data[bounds[row]: bounds[end]], bounds[row: end + 1] - bounds[row]
+        end = max(row + 1, int(np.searchsorted(ends, ends[row] - sizes[row] + most_bytes, "right")))
+        part = texts.slice(row, end - row).cast(pa.large_string()).fill_null("")
+        bounds = np.frombuffer(part.buffers()[1], np.int64)[part.offset: part.offset + len(part) + 1]
+        data = np.frombuffer(part.buffers()[2] or b"", np.uint8)
+        yield row, end, data[bounds[0]: bounds[-1]], bounds - bounds[0]
         row = end
