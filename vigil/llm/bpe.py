@@ -13,8 +13,9 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+import struct
 from functools import lru_cache
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -28,6 +29,7 @@ SEPARATORS = re.compile("[\x1c-\x1f]")  # str.split() takes these for white spac
 SOLID = re.compile(r"(?:\S|[\x1c-\x1f])+")
 CACHED_CHUNKS = 400_000
 CACHED_LENGTH = 60
+CHUNKS_AT_ONCE = 4096
 
 
 class Vocabulary:
@@ -47,13 +49,18 @@ class Vocabulary:
         self.made = {}
         for (a, b), rank in self.ranks.items():
             self.made.setdefault(a + b, (rank, a, b))
+        self.names = {number: piece for piece, number in self.pieces.items()}
+        lasting = {piece: (len(piece), number) for piece, number in self.pieces.items()
+                   if piece not in self.made or self._apart(*self.made[piece][1:], self.made[piece][0])}
         self.matches = ahocorasick.Automaton()
-        for piece in self.pieces:
-            if piece not in self.made or self._apart(*self.made[piece][1:], self.made[piece][0]):
-                self.matches.add_word(piece, piece)
+        self.shorter: dict[int, tuple[int, int] | None] = {}  # the next shorter token that a token begins with
+        for piece, match in lasting.items():
+            self.matches.add_word(piece, match)
+            self.shorter[match[1]] = next((lasting[piece[:n]] for n in range(len(piece) - 1, 0, -1) if piece[:n] in lasting), None)
         self.matches.make_automaton()
-        self.fitting: dict[tuple[str, str], bool] = {}
-        self.known: dict[str, bytes] = {}
+        self.fitting: dict[tuple[int, int], bool] = {}
+        self.chunks: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
 
         shown = {number: piece for piece, number in model["vocab"].items()} | {number: piece for piece, number in self.special.items()}
         encoded = [(shown.get(i, "") + " ").encode() for i in range(max(shown) + 1)]
@@ -77,56 +84,77 @@ class Vocabulary:
                 bound, right = b[0] + 1, b[1]
         return False
 
-    def _fit(self, left: str, right: str) -> bool:
+    def _fit(self, left: int, right: int) -> bool:
         found = self.fitting.get((left, right))
         if found is None:
-            found = self.fitting[left, right] = self._apart(left, right, len(self.ranks))
+            found = self.fitting[left, right] = self._apart(self.names[left], self.names[right], len(self.ranks))
         return found
 
     def _encode_word(self, word: str) -> bytes:
+        """Ids of one word: the longest token that fits at each place, stepping back where none does."""
         text = word + WORD_END
-        options: list[list[str]] = [[] for _ in range(len(text) + 1)]
-        for end, piece in self.matches.iter(text):
-            options[end + 1 - len(piece)].append(piece)
-        closed = bytearray(len(text) + 1)
-        path: list[str] = []
-        at = 0
+        longest = {end + 1 - match[0]: match for end, match in self.matches.iter_long(text)}
+        longest[len(text)] = None
+        closed: set[int] = set()
+        path: list[tuple[int, int]] = []
+        at, match = 0, longest.get(0)
         while at < len(text):
-            while options[at]:
-                piece = options[at].pop()
-                if not closed[at + len(piece)] and (not path or self._fit(path[-1], piece)):
-                    path.append(piece)
-                    at += len(piece)
-                    break
+            while match and (at + match[0] in closed or (path and not self._fit(path[-1][1], match[1]))):
+                match = self.shorter[match[1]]
+            if match:
+                path.append(match)
+                at += match[0]
+                if at not in longest:
+                    end, match = next(self.matches.iter_long(text, at), (0, None))
+                    longest[at] = match if match and end + 1 - match[0] == at else None  # the word end is no token
+                match = longest[at]
             else:
-                closed[at] = 1
-                at -= len(path.pop())
-        return np.array([self.pieces[piece] for piece in path], "<u4").tobytes()
-
-    def _encode_chunk(self, chunk: str) -> bytes:
-        """Ids of a run without white space, which no token crosses."""
-        words = self.split.pre_tokenize_str(self.normal.normalize_str(chunk))
-        return b"".join(self._encode_word(word) for word, _ in words)
-
-    def _encode_plain(self, text: str) -> Iterator[bytes]:
-        known = self.known
-        for chunk in SOLID.findall(text) if SEPARATORS.search(text) else text.split():
-            ids = known.get(chunk)
+                closed.add(at)
+                last = path.pop()
+                at -= last[0]
+                match = self.shorter[last[1]]
+        return struct.pack(f"<{len(path)}I", *[number for _, number in path])
+
+    def _learn(self, chunks: list[str]) -> dict[str, bytes]:
+        """Ids of runs without white space, which no token crosses; the rules are applied to all of them at once."""
+        normal = self.normal.normalize_str(" ".join(chunks))
+        ends = accumulate(len(part) + 1 for part in normal.split(" "))
+        found: list[list[bytes]] = []
+        end = 0
+        for word, (begin, _) in self.split.pre_tokenize_str(normal):
+            while begin >= end:
+                end = next(ends)
+                found.append([])
+            ids = self.words.get(word)
             if ids is None:
-                ids = self._encode_chunk(chunk)
-                if len(chunk) <= CACHED_LENGTH:
-                    if len(known) >= CACHED_CHUNKS:
-                        known.clear()
-                        self.fitting.clear()
-                    known[chunk] = ids
-            yield ids
+                ids = self._encode_word(word)
+                if len(word) <= CACHED_LENGTH:
+                    self.words[word] = ids
+            found[-1].append(ids)
+        found += [[]] * (len(chunks) - len(found))
+        return {chunk: b"".join(ids) for chunk, ids in zip(chunks, found)}
+
+    def _encode_plain(self, text: str) -> bytes:
+        chunks = SOLID.findall(text) if SEPARATORS.search(text) else text.split()
+        ids = list(map(self.chunks.get, chunks))
+        if None in ids:
+            new = list(dict.fromkeys(chunk for chunk, known in zip(chunks, ids) if known is None))
+            learned: dict[str, bytes] = {}
+            for at in range(0, len(new), CHUNKS_AT_ONCE):
+                learned |= self._learn(new[at:at + CHUNKS_AT_ONCE])
+            ids = [learned[chunk] if known is None else known for chunk, known in zip(chunks, ids)]
+            if max(len(self.chunks), len(self.words)) > CACHED_CHUNKS:
+                for cache in (self.chunks, self.words, self.fitting):
+                    cache.clear()
+            self.chunks.update((chunk, known) for chunk, known in learned.items() if len(chunk) <= CACHED_LENGTH)
+        return b"".join(ids)
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
         if not self.at_special:
-            return b"".join(self._encode_plain(text))
+            return self._encode_plain(text)
         parts = self.at_special.split(text)
-        return b"".join(np.array([self.special[part]], "<u4").tobytes() if i % 2 else b"".join(self._encode_plain(part))
+        return b"".join(np.array([self.special[part]], "<u4").tobytes() if i % 2 else self._encode_plain(part)
                         for i, part in enumerate(parts))
 
     def decode(self, ids: bytes) -> str:
@@ -167,7 +195,13 @@ class Codec:
             vocabulary = _vocabulary(shared.value)
             return pa.array((vocabulary.decode(x.as_py() or b"") for x in ids), pa.string())
 
-        self._encode, self._decode = encode, decode
+        @F.arrow_udf("struct<token_ids: binary, text: string>")
+        def round_trip(texts: pa.Array) -> pa.Array:
+            vocabulary = _vocabulary(shared.value)
+            ids = [vocabulary.encode(text.as_py() or "") for text in texts]
+            return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(vocabulary.decode, ids), pa.string())], ["token_ids", "text"])
+
+        self._encode, self._decode, self._round_trip = encode, decode, round_trip
 
     def encode(self, text: Column) -> Column:
         """Token ids of a text as packed little-endian unsigned 32-bit integers; null and empty texts have none."""
@@ -177,6 +211,10 @@ class Codec:
         """Text of packed token ids, special tokens included; null and no ids give an empty text."""
         return self._decode(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """Struct of token_ids and the text decoded from them, which encodes each text once."""
+        return self._round_trip(text)
+
 
 def encode_documents(docs: DataFrame, path: str, text_col: str = "text") -> DataFrame:
     """Add token_ids (packed ids) and n_tokens to every row; columns of these names are replaced.
@@ -191,6 +229,6 @@ def encode_documents(docs: DataFrame, path: str, text_col: str = "text") -> Data
 
 def token_digests(docs: DataFrame, path: str) -> DataFrame:
     """Token count of each document, with digests of its ids and of the text decoded from them."""
-    encoded = encode_documents(docs.select("doc_id", "text"), path)
-    decoded = Codec(docs.sparkSession, path).decode(F.col("token_ids"))
-    return encoded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2(decoded, 256).alias("decoded_sha256"))
+    both = docs.select("doc_id", Codec(docs.sparkSession, path).round_trip(F.col("text")).alias("both")).select("doc_id", "both.*")
+    return both.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+                       F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
