@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigil.llm.groups import saved
+from vigil.llm.samples import distinct_texts, labelled_texts
 from vigil.llm.toxicity import BITS, feature_sets, text_features
 
 FEATURES = 2048
@@ -74,7 +75,7 @@ def fit_quality(rows: DataFrame, text_col: str = "text", grade_col: str = "quali
     driver gets the 2,048 features most correlated with the grade.
     """
     source = rows.where(F.col(grade_col).isNotNull()).select(F.col(grade_col).cast("double").alias("y"), F.col(text_col).alias("text"))
-    sample = source.distinct().orderBy(F.xxhash64("text"), "y").limit(most_rows).repartition(16, F.xxhash64("text"))
+    sample = distinct_texts(source, most_rows).repartition(16, F.xxhash64("text"))
     sample = saved(sample.select("y", text_features("text").alias("features")), "quality-sample")
     n, mean = sample.agg(F.count("*"), F.avg("y")).first()
     counts = sample.select("y", F.explode("features").alias("f")).groupBy("f").agg(F.count("*").alias("n"), F.sum(F.col("y") - F.lit(mean or 0.0)).alias("lean"))
@@ -93,6 +94,6 @@ def fit_quality(rows: DataFrame, text_col: str = "text", grade_col: str = "quali
 def held_out_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Expected grade of every document and whether to keep it, by a model that never saw a third of the ratings."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
-    model = fit_quality(docs.select("doc_id", "text").join(labels.where(~held_out).select("doc_id", "quality"), "doc_id"))
+    model = fit_quality(labelled_texts(docs, labels.where(~held_out), "quality"))
     return (docs.select("doc_id", held_out.alias("held_out"), model.grade(F.col("text")).alias("grade"))
             .select("doc_id", "held_out", "grade.*").withColumn("kept", F.col("tail_probability") >= 0.5))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigil.llm.groups import saved
+from vigil.llm.samples import distinct_texts, labelled_texts
 from vigil.llm.words import LOWER, batches
 
 SIZES = (5, 7, 8)
@@ -109,7 +110,7 @@ def fit_toxicity(rows: DataFrame, text_col: str = "text", label_col: str = "toxi
     each training row holds, so its memory is bounded.
     """
     source = rows.where(F.col(label_col).isNotNull()).select(F.col(label_col).cast("int").alias("y"), F.col(text_col).alias("text"))
-    sample = source.distinct().orderBy(F.xxhash64("text"), "y").limit(most_rows)
+    sample = distinct_texts(source, most_rows)
     sample = saved(sample.repartition(16, F.xxhash64("text")).select("y", text_features("text").alias("features")), "toxicity-sample")
     sizes = {r["y"]: r["n"] for r in sample.groupBy("y").agg(F.count("*").alias("n")).collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
@@ -140,7 +141,6 @@ def held_out_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     their labels measure the scores.
     """
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
-    known = labels.where(~held_out).select("doc_id", "toxic")
-    model = fit_toxicity(docs.select("doc_id", "text").join(known, "doc_id"))
+    model = fit_toxicity(labelled_texts(docs, labels.where(~held_out), "toxic"))
     return (docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))
