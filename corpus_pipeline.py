@@ -15,6 +15,7 @@ from vigil.llm.jobs import table, vocabulary_path
 from vigil.llm.minhash import near_duplicates
 from vigil.llm.mixing import mixed_documents
 from vigil.llm.repeats import remove_repeats
+from vigil.llm.samples import labelled_texts
 from vigil.llm.toxicity import fit_toxicity
 
 TOXIC_FROM = 0.7
@@ -22,8 +23,7 @@ TOXIC_FROM = 0.7
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below 0.7 for toxicity; the model learns from all labelled ones."""
-    labels = table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    model = fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_toxicity(labelled_texts(docs, table(spark, sf_dir, "labels"), "toxic"))
     return docs.where(model.score(F.col("text")) < TOXIC_FROM)
 
 
