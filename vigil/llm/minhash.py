@@ -160,9 +160,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     label = F.coalesce("label", "set")
     large = (members.where(F.col("n") > SMALL_BUCKET).join(groups.withColumnRenamed("item", "set"), "set", "left")
              .select("key", "centre", "set", label.alias("label")))
-    # Members of the centre's group are linked already, so each block pair needs a block of others.
+    # Members of the centre's group are linked already, so each block pair needs a block of others. Copies meet
+    # in many buckets, so buckets whose centres are in one group are put together and each set counts once.
     core = large.where("set = centre").select("key", F.col("label").alias("core"))
-    large = saved(large.join(core, "key").select("key", "set", "label", (F.col("label") != F.col("core")).alias("apart")), "large-buckets")
+    large = saved(large.join(core, "key").select(F.col("core").alias("key"), "set", "label", (F.col("label") != F.col("core")).alias("apart")).distinct(),
+                  "large-buckets")
     split = (large.groupBy("key").agg(F.count_if("apart").alias("apart"), F.count_if(~F.col("apart")).alias("near")).where("apart > 0")
              .select("key", F.ceil(F.col("apart") / BLOCK).cast("int").alias("outer"), F.ceil(F.col("near") / BLOCK).cast("int").alias("inner")))
     spot = F.xxhash64("set")
