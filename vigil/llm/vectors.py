@@ -1,10 +1,11 @@
-"""Near-duplicate vectors by buckets of random hyperplanes.
-
-In each pass the signs of a vector's products with a few random vectors name
-its bucket, and all vectors of a bucket are compared. The number of passes
-grows with the table, so that a pair is found equally surely at every size.
-Linked pairs are joined into groups. The links of a group are then counted
-exactly in blocks.
+"""Near-duplicate vectors by sorted passes over random projections.
+
+In each pass the signs of a vector's products with a few random vectors are
+joined into a sort key. Vectors are compared with their neighbours in the sorted
+order, in windows of bounded size that hold every run of equal keys whole;
+longer runs are compared in blocks. The number of passes grows with the table,
+so that a pair is found equally surely at every size. Pairs of all passes are
+joined into groups, and the links of a group are then counted exactly in blocks.
 """
 
 from __future__ import annotations
@@ -14,32 +15,33 @@ import math
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigil.llm.groups import connected, saved
 
 MISSED = 1e-4
-BLOCK = 2048
+BLOCK = 2048  # vectors compared at once
 
 
 def hashing(n: int, least: float) -> tuple[int, int]:
-    """Signs per bucket and number of passes for ``n`` vectors.
+    """Signs per sort key and number of passes for ``n`` vectors.
 
-    Evenly spread vectors fill a bucket with up to ``BLOCK``. A pair at the
-    cosine ``least`` shares no bucket with a probability of at most ``MISSED``.
+    Evenly spread vectors have runs of equal keys of a quarter of ``BLOCK`` at most. A pair at the
+    cosine ``least`` never has equal keys with a probability of at most ``MISSED``.
     """
     same = 1 - math.acos(min(1.0, max(-1.0, least))) / math.pi
-    # From a right angle on, more passes cost more than smaller buckets save.
-    signs = math.ceil(math.log2(max(1, n / BLOCK))) if same > 0.5 else 0
+    # From a right angle on, more passes cost more than shorter runs save.
+    signs = math.ceil(math.log2(max(1, 4 * n / BLOCK))) if same > 0.5 else 0
     met = same ** signs
     return signs, 1 if met == 1 else math.ceil(math.log(MISSED) / math.log1p(-met))
 
 
-def _buckets(signs: int, passes: int):
+def _sort_keys(signs: int, passes: int):
+    """For each vector its key in every pass, after the number of the pass."""
     @F.arrow_udf(T.ArrayType(T.LongType()))
-    def buckets(vectors: pa.Array) -> pa.Array:
+    def keys(vectors: pa.Array) -> pa.Array:
         planes: dict[int, np.ndarray] = {}
         found = []
         for vector in vectors:
@@ -50,7 +52,7 @@ def _buckets(signs: int, passes: int):
             found.append((np.arange(passes) << signs) + bits @ (1 << np.arange(signs)))
         return pa.array(found, pa.list_(pa.int64()))
 
-    return buckets
+    return keys
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:
@@ -104,9 +106,9 @@ def near_vectors(vectors: DataFrame, *, least: float = 0.9) -> DataFrame:
     components, links with nothing, nor do vectors of different lengths.
 
     A pair at the cosine ``least`` is compared with a probability of 0.9999 at
-    least, whatever the size of the table, and closer pairs more surely. Large
-    buckets are first compared within blocks. Then all that lie outside the
-    bucket's largest group are compared with the whole bucket.
+    least, whatever the size of the table, and closer pairs more surely. Long runs
+    of equal keys are first compared within blocks. Then all that lie outside the
+    run's largest group are compared with the whole run.
     """
     sound = (F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
              & F.exists("embedding", lambda x: x != 0))
@@ -115,31 +117,39 @@ def near_vectors(vectors: DataFrame, *, least: float = 0.9) -> DataFrame:
         F.first("embedding").alias("embedding"), F.count("*").alias("copies"), F.min("vec_id").alias("least"))
     items = saved(items.withColumn("length", F.size("embedding")), "distinct-vectors")
 
-    bucket = ["length", "bucket"]
-    placed = items.select("item", "length", F.explode(_buckets(*hashing(items.count(), least))("embedding")).alias("bucket"))
-    placed = saved(placed, "vector-buckets")
-    spot = F.xxhash64("item", "bucket")
-    full = placed.groupBy(bucket).agg(F.count("*").alias("n")).where(F.col("n") > BLOCK)
-    parts = placed.join(full, bucket, "left").withColumn("i", F.pmod(spot, F.coalesce(F.ceil(F.col("n") / BLOCK), F.lit(1))).cast("int"))
+    signs, passes = hashing(items.count(), least)
+    run = ["length", "key"]
+    placed = saved(items.select("item", "length", F.explode(_sort_keys(signs, passes)("embedding")).alias("key")), "sort-keys")
+    # A window holds the runs that start in one stretch of half a block of the sorted order, so it has a block of vectors at most.
+    most = BLOCK // 2
+    sizes = placed.groupBy(run).agg(F.count("*").alias("n"))
+    places = Window.partitionBy("length", F.shiftright("key", signs)).orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.sum(F.when(F.col("n") <= most, F.col("n"))).over(places), F.lit(0))
+    runs = sizes.select(*run, "n", F.floor(start / most).alias("window"))
+    full = runs.where(F.col("n") > most).select(*run, "n")
+    short = (placed.join(runs.where(F.col("n") <= most), run)
+             .select("length", F.shiftright("key", signs).alias("key"), F.lit(-1).alias("i"), F.col("window").alias("j"), "item"))
+    spot = F.xxhash64("item", "key")
+    long = placed.join(full, run).select(*run, F.pmod(spot, F.ceil(F.col("n") / BLOCK)).cast("int").alias("i"), F.lit(0).cast("long").alias("j"), "item")
 
     def compared(cells: DataFrame) -> DataFrame:
-        return saved(cells.join(items.select("item", "embedding"), "item").groupBy(*bucket, "i", "j")
+        return saved(cells.join(items.select("item", "embedding"), "item").groupBy(*run, "i", "j")
                      .applyInPandas(_compare(least), "a long, b long"), "near-vectors")
 
-    links = compared(parts.select(*bucket, "item", "i", F.lit(0).alias("j")))
+    links = compared(short.union(long))
     known = connected(links)
 
-    # Members of a bucket's largest group are linked already, so each further block pair needs a block of others.
-    large = saved(placed.join(full, bucket).join(known, "item", "left").select(*bucket, "item", F.coalesce("label", "item").alias("label")), "full-buckets")
-    groups_in = large.groupBy(*bucket, "label").agg(F.count("*").alias("n"))
-    split = (groups_in.groupBy(bucket).agg(F.max(F.struct("n", "label")).alias("core"), F.sum("n").alias("n")).where("n > core.n")
-             .select(*bucket, F.col("core.label").alias("core"), F.ceil((F.col("n") - F.col("core.n")) * 2 / BLOCK).cast("int").alias("outer"),
+    # Members of a long run's largest group are linked already, so each further block pair needs a block of others.
+    large = saved(placed.join(full, run).join(known, "item", "left").select(*run, "item", F.coalesce("label", "item").alias("label")), "long-runs")
+    groups_in = large.groupBy(*run, "label").agg(F.count("*").alias("n"))
+    split = (groups_in.groupBy(run).agg(F.max(F.struct("n", "label")).alias("core"), F.sum("n").alias("n")).where("n > core.n")
+             .select(*run, F.col("core.label").alias("core"), F.ceil((F.col("n") - F.col("core.n")) * 2 / BLOCK).cast("int").alias("outer"),
                      F.ceil(F.col("core.n") * 2 / BLOCK).cast("int").alias("inner")))
     apart = F.col("label") != F.col("core")
     own = F.when(apart, F.pmod(spot, "outer")).otherwise(F.col("outer") + F.pmod(spot, "inner")).cast("int")
     facing = F.when(apart, F.col("outer") + F.col("inner")).otherwise(F.col("outer"))
-    cells = (large.join(split, bucket).withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), facing - 1))).where("own <> other")
-             .select(*bucket, "item", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+    cells = (large.join(split, run).withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), facing - 1))).where("own <> other")
+             .select(*run, "item", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
     more = compared(cells)
     if not more.isEmpty():
         known = connected(links.union(more))
