@@ -8,22 +8,20 @@ exists and holds no null; nulls never shorten a frame.
 
 Each recording is cut into blocks of consecutive rows that carry copies of the
 rows their frames reach into (``vigil.operators.sequence``), so a recording of
-any length spreads over many tasks and every frame is a plain built-in window.
+any length spreads over many tasks. Within a block, frames cost the same
+whatever their size (``vigil.operators.frames``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigil.config import DEFAULT, FULL13, TaskParams
-from vigil.operators.sequence import (
-    DEFAULT_BLOCK_ROWS, DEFAULT_TIME_BLOCK_MS, ahead, frame_key, lagged, trailing, with_halo_blocks,
-    with_positions,
-)
-
-INF = float("inf")
-
+from vigil.operators import frames
+from vigil.operators.sequence import DEFAULT_BLOCK_ROWS, DEFAULT_TIME_BLOCK_MS, with_halo_blocks, with_positions
 
 def frame_sizes(params: TaskParams = DEFAULT, bounded: bool = True) -> dict[str, Column]:
     """Per-row frame sizes from ``dt_ms``: ``_w``, ``_sw`` and ``_h``.
@@ -42,13 +40,35 @@ def frame_sizes(params: TaskParams = DEFAULT, bounded: bool = True) -> dict[str,
     return {"_w": w, "_h": h}
 
 
-def _slope(x: str, lag_win: Window) -> Column:
-    """(x_i - x_(i-n)) / (t_i - t_(i-n)); +-inf for equal times, null for 0/0."""
-    dx = F.col(x) - F.first(x).over(lag_win)
-    dt = F.col("t_ms") - F.first("t_ms").over(lag_win)
-    return (F.when(dt != 0, dx / dt)
-            .when(dx > 0, F.lit(INF))
-            .when(dx < 0, F.lit(-INF)))
+def _slope(x: np.ndarray, t: np.ndarray, n: int) -> np.ndarray:
+    """(x_i - x_(i-n)) / (t_i - t_(i-n)); infinite for equal times, missing for 0/0."""
+    with np.errstate(divide="ignore", invalid="ignore"):
+        return (x - frames.lagged(x, n)) / (t - frames.lagged(t, n) + 0.0)
+
+
+def _block_columns(table: pa.Table, params: TaskParams, features: bool, labels: bool, min_periods_short: int | None) -> dict[str, np.ndarray]:
+    """Feature and label columns of one block's ordered rows; missing values are NaN."""
+    hr, spo2, t = (table[c].to_numpy() for c in ("hr", "spo2", "t_ms"))
+    w, short, h = (min(table[c][0].as_py(), len(t) + 1) for c in ("_w", "_sw", "_h"))
+    found = {}
+    if features:
+        for x, name in ((hr, "HR"), (spo2, "SpO2")):
+            whole = frames.counts(x, w) == w
+            low, high = frames.minima(x, w), -frames.minima(-x, w)
+            mean, deviation = frames.means_and_deviations(x, w)
+            level = low == high  # then rounding must not show
+            for column, value in (("mean", np.where(level, low, mean)), ("std", np.where(level, 0.0, deviation)), ("min", low), ("max", high)):
+                found[f"{name}_{column}"] = np.where(whole, value, np.nan)
+            found[f"{name}_slope"] = _slope(x, t, w)
+        found["SpO2_diff_5"] = spo2 - frames.lagged(spo2, 5)
+        enough = frames.counts(spo2, short) >= (short if min_periods_short is None else max(1, min_periods_short))
+        found["SpO2_min_short"] = np.where(enough, frames.minima(spo2, short), np.nan)
+        found["SpO2_slope_short"] = _slope(spo2, t, short)
+    if labels:
+        ahead = frames.minima_ahead(spo2, h)
+        found["future_min"] = np.where(np.isinf(ahead), np.nan, ahead)
+        found["y"] = (ahead < params.spo2_threshold).astype(np.int32)
+    return found
 
 
 def series_frames(prepared: DataFrame, params: TaskParams = DEFAULT, features: bool = True,
@@ -63,59 +83,24 @@ def series_frames(prepared: DataFrame, params: TaskParams = DEFAULT, features: b
     into; they change how work is spread, never the result.
     """
     sizes = frame_sizes(params, bounded)
-    d = prepared.withColumn("_w", sizes["_w"]).withColumn("_h", sizes["_h"])
-    d = d.withColumn("_sw", F.greatest(F.lit(params.min_window_rows).cast("long"),
-                                       F.floor(F.col("_w") / 3).cast("long")))
-    d = with_positions(d, ["recording_id"], ("t_ms", "line_no"), "_rn", time_block_ms)
-    back = F.greatest(F.col("_w"), F.lit(5)) if features else F.lit(0)
-    fwd = (F.col("_h") - 1) if labels else F.lit(0)
-    d = with_halo_blocks(d, "_rn", back, fwd, block_rows)
-    part = Window.partitionBy("recording_id", "_rblk")
-    cols = []
-    if features:
-        d = d.withColumn("_kw", frame_key("_rn", "_w")).withColumn("_ks", frame_key("_rn", "_sw"))
-        long_frame = trailing(part.orderBy("_kw"))
-        long_lag = lagged(part.orderBy("_kw"))
-        short_frame = trailing(part.orderBy("_ks"))
-        short_lag = lagged(part.orderBy("_ks"))
-        # _kw increases with the row number, so it also orders rows for a fixed-offset lag.
-        by_row = part.orderBy("_kw")
-
-        # Non-null counts and sums of a frame are differences of running totals
-        # (running frames are incremental); the row n back is one lagged lookup.
-        # A missing row n back means the series starts inside the block, where
-        # the running totals start too.
-        running = part.orderBy("_kw").rowsBetween(Window.unboundedPreceding, 0)
-        for sig in ("hr", "spo2"):
-            d = (d.withColumn(f"_c_{sig}", F.count(sig).over(running))
-                 .withColumn(f"_s_{sig}", F.coalesce(F.sum(sig).over(running), F.lit(0.0))))
-
-        def in_frame(total: str, lag_win: Window) -> Column:
-            return F.col(total) - F.coalesce(F.first(total).over(lag_win), F.lit(0))
-
-        for sig, name in (("hr", "HR"), ("spo2", "SpO2")):
-            ok = in_frame(f"_c_{sig}", long_lag) == F.col("_w")
-            d = (d.withColumn(f"{name}_mean", F.when(ok, in_frame(f"_s_{sig}", long_lag) / F.col("_w")))
-                 .withColumn(f"{name}_std", F.when(ok, F.stddev_samp(sig).over(long_frame)))
-                 .withColumn(f"{name}_min", F.when(ok, F.min(sig).over(long_frame)))
-                 .withColumn(f"{name}_max", F.when(ok, F.max(sig).over(long_frame)))
-                 .withColumn(f"{name}_slope", _slope(sig, long_lag)))
-        if min_periods_short is None:
-            short_ok = in_frame("_c_spo2", short_lag) == F.col("_sw")
-        else:
-            short_ok = in_frame("_c_spo2", short_lag) >= F.lit(min_periods_short)
-        d = (d.withColumn("SpO2_diff_5", F.col("spo2") - F.lag("spo2", 5).over(by_row))
-             .withColumn("SpO2_min_short", F.when(short_ok, F.min("spo2").over(short_frame)))
-             .withColumn("SpO2_slope_short", _slope("spo2", short_lag)))
-        cols += FULL13
-    if labels:
-        d = d.withColumn("_kh", frame_key("_rn", "_h"))
-        look = ahead(part.orderBy("_kh"))
-        d = d.withColumn("future_min", F.min("spo2").over(look))
-        d = d.withColumn("y", F.coalesce(F.col("future_min") < F.lit(params.spo2_threshold), F.lit(False)).cast("int"))
-        cols += ["future_min", "y"]
-    keep = [c for c in prepared.columns if c not in cols]
-    return d.filter(F.col("_home")).select(*keep, *cols)
+    cols = (FULL13 if features else []) + (["future_min", "y"] if labels else [])
+    keep = [field for field in prepared.schema.fields if field.name not in cols]
+    d = with_positions(prepared, ["recording_id"], ("t_ms", "line_no"), "_rn", time_block_ms, total="_rows")
+    # A frame longer than its recording acts like one that is longer by one row.
+    limit = F.col("_rows") + 1
+    d = d.withColumn("_w", F.least(sizes["_w"], limit)).withColumn("_h", F.least(sizes["_h"], limit))
+    d = d.withColumn("_sw", F.greatest(F.lit(params.min_window_rows).cast("long"), F.floor(F.least(sizes["_w"], 3 * limit) / 3).cast("long")))
+    back = F.greatest(F.col("_w"), F.least("_sw", limit), F.lit(5)) if features else F.lit(0)
+    d = with_halo_blocks(d, "_rn", back, (F.col("_h") - 1) if labels else F.lit(0), block_rows)
+
+    def block(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks().sort_by("_rn")
+        home = table["_home"].to_numpy()
+        new = [pa.array(x[home], from_pandas=True) for x in _block_columns(table, params, features, labels, min_periods_short).values()]
+        return pa.Table.from_arrays([*table.select([f.name for f in keep]).filter(table["_home"]).columns, *new], [*(f.name for f in keep), *cols])
+
+    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in keep] + [f"`{c}` {'int' if c == 'y' else 'double'}" for c in cols])
+    return d.drop("_rows").groupBy("recording_id", "_rblk").applyInArrow(block, schema)
 
 
 def complete_rows(frames: DataFrame, feature_cols: list[str] = FULL13) -> DataFrame:

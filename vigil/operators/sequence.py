@@ -57,11 +57,11 @@ def with_previous(df: DataFrame, keys: Sequence[str], t: str, out: str,
 
 
 def with_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ("t_ms", "line_no"),
-                   out: str = "rn", block_ms: float = DEFAULT_TIME_BLOCK_MS) -> DataFrame:
+                   out: str = "rn", block_ms: float = DEFAULT_TIME_BLOCK_MS, total: str | None = None) -> DataFrame:
     """Attach ``out``: the 1-based position of each row within ``keys`` in ``order``.
 
     The first order column must be a non-null number (a time); the order must
-    be total within a series.
+    be total within a series. ``total`` names a column for the series' row count.
     """
     keys = list(keys)
     order = list(order)
@@ -70,7 +70,8 @@ def with_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ("
     d = d.withColumn("_local", F.row_number().over(local))
     sizes = d.groupBy(*keys, "_blk").agg(F.max("_local").alias("_size"))
     before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*keys, "_blk", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    offsets = sizes.select(*keys, "_blk", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
+                           *([F.sum("_size").over(Window.partitionBy(*keys)).alias(total)] if total else []))
     return (d.join(offsets, [*keys, "_blk"])
             .withColumn(out, (F.col("_offset") + F.col("_local")).cast("long"))
             .drop("_blk", "_local", "_offset"))
