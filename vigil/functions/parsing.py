@@ -25,7 +25,7 @@ BYTE_ORDER_MARK = "﻿"
 SPACE_CHARS = " \t\n\x0b\x0c\r"
 
 
-def strip_space(c: Column) -> Column:
+def strip_space(c: Column | str) -> Column:
     return F.btrim(c, F.lit(SPACE_CHARS))
 
 

@@ -85,7 +85,7 @@ def export_headers(export_lines: DataFrame) -> DataFrame:
             .withColumn("has_required", (F.col("idx_t") > 0) & (F.col("idx_hr") > 0) & (F.col("idx_sp") > 0)))
 
 
-def _field(fields: F.Column, idx: str) -> F.Column:
+def field_at(fields: F.Column, idx: str) -> F.Column:
     return F.when(F.col(idx) > 0, unquote(F.try_element_at(fields, F.col(idx))))
 
 
@@ -113,9 +113,9 @@ def export_data_lines(export_lines: DataFrame) -> DataFrame:
                 F.size("_f").alias("n_fields"),
                 "n_header",
                 (F.size("_f") > F.col("n_header")).alias("over_long"),
-                F.when(usable, parse_number(_field(F.col("_f"), "idx_t"))).alias("t_ms"),
-                F.when(usable, parse_number(_field(F.col("_f"), "idx_hr"))).alias("hr"),
-                F.when(usable, parse_number(_field(F.col("_f"), "idx_sp"))).alias("spo2"),
+                F.when(usable, parse_number(field_at(F.col("_f"), "idx_t"))).alias("t_ms"),
+                F.when(usable, parse_number(field_at(F.col("_f"), "idx_hr"))).alias("hr"),
+                F.when(usable, parse_number(field_at(F.col("_f"), "idx_sp"))).alias("spo2"),
             ))
 
 
