@@ -77,6 +77,21 @@ def with_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ("
             .drop("_blk", "_local", "_offset"))
 
 
+def with_running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str,
+                     block_ms: float = DEFAULT_TIME_BLOCK_MS) -> DataFrame:
+    """Attach ``out``: the sum of the whole numbers ``value`` from the first row of a series to each row.
+
+    ``order`` is as in ``with_positions``, and blocks are put together the same way.
+    """
+    d = df.withColumn("_blk", _time_block(order[0], block_ms))
+    local = Window.partitionBy(*keys, "_blk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = d.groupBy(*keys, "_blk").agg(F.sum(value).alias("_size")).select(
+        *keys, "_blk", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    return (d.withColumn("_local", F.sum(value).over(local)).join(offsets, [*keys, "_blk"])
+            .withColumn(out, F.col("_offset") + F.col("_local")).drop("_blk", "_local", "_offset"))
+
+
 def with_halo_blocks(df: DataFrame, rn: str, back: Column, ahead: Column,
                      block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Assign each numbered row to a block and copy halo rows to neighbours.
