@@ -64,6 +64,15 @@ def with_onsets(rows: DataFrame, series: Sequence[str], alert: str = "alert") ->
     return d.withColumn("onset", onset.cast("int")).filter("_home").drop("_rn", "_rblk", "_home")
 
 
+def with_changes(rows: DataFrame, series: Sequence[str], alert: str) -> DataFrame:
+    """Rows whose ``alert`` differs from the row before (0 before the first), with ``change``: raised or cleared."""
+    series = list(series)
+    d = with_halo_blocks(with_positions(rows, series, ("t_ms", "line_no"), "_rn"), "_rn", F.lit(1), F.lit(0))
+    before = F.coalesce(F.lag(alert).over(Window.partitionBy(*series, "_rblk").orderBy("_rn")), F.lit(0))
+    return (d.withColumn("_before", before).where(F.col("_home") & (F.col(alert) != F.col("_before")))
+            .withColumn("change", F.when(F.col(alert) == 1, "raised").otherwise("cleared")).drop("_rn", "_rblk", "_home", "_before"))
+
+
 def with_time_index(rows: DataFrame, series: Sequence[str], out: str = "time_index") -> DataFrame:
     """Zero-based position within each series ordered by t_ms, then line_no."""
     return with_positions(rows, series, ("t_ms", "line_no"), "_rn").withColumn(out, F.col("_rn") - 1).drop("_rn")

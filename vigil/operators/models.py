@@ -19,47 +19,83 @@ aggregation each; nothing but those few numbers reaches the driver.
 
 from __future__ import annotations
 
+import json
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Infinite slopes (equal times) enter the models as this signed magnitude.
-INF_STAND_IN = 1e12
+from vigil.operators.curves import curve_table, pick_for_recall
 
 MODEL_KINDS = ("gbt", "logistic", "forest")
 
 
-def _finite(c: str) -> Column:
-    x = F.col(c)
-    return (F.when(x == float("inf"), F.lit(INF_STAND_IN))
-            .when(x == float("-inf"), F.lit(-INF_STAND_IN)).otherwise(x))
+INF = float("inf")
 
 
 @dataclass
 class FittedModel:
-    """A fitted pipeline plus the per-feature shift and scale applied before it."""
+    """A fitted pipeline plus what is applied to each feature before it.
+
+    Infinite slopes (equal times) count as the most extreme finite value of the
+    training rows (``limits``). Then the feature is shifted and scaled.
+    """
 
     kind: str
     features: list[str]
     pipeline: PipelineModel
+    limits: dict[str, list[float]]
     shift: dict[str, float]
     scale: dict[str, float]
-
-    def _inputs(self, rows: DataFrame) -> DataFrame:
-        cols = [((_finite(c) - F.lit(self.shift[c])) / F.lit(self.scale[c])).alias(f"_x_{c}") for c in self.features]
-        return rows.select("*", *cols)
+    threshold: float | None = None
 
     def score(self, rows: DataFrame, out: str = "score") -> DataFrame:
         """Add ``out``: the probability of y = 1. The input columns are kept."""
-        scored = self.pipeline.transform(self._inputs(rows))
+        scored = self.pipeline.transform(rows.select("*", *_inputs(self.features, self.limits, self.shift, self.scale)))
         prob = vector_to_array(F.col("probability"))[1]
         return scored.select(*rows.columns, prob.alias(out))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder; its description comes last and makes it complete."""
+        self.pipeline.write().save(f"{path}/pipeline")
+        about = {k: v for k, v in vars(self).items() if k != "pipeline"}
+        spark.createDataFrame([(json.dumps(about),)], "about string").coalesce(1).write.parquet(f"{path}/about")
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> FittedModel:
+        about = json.loads(spark.read.schema("about string").parquet(f"{path}/about").first()["about"])
+        return FittedModel(pipeline=PipelineModel.load(f"{path}/pipeline"), **about)
+
+
+def _inputs(features: list[str], limits: dict[str, list[float]], shift: dict[str, float], scale: dict[str, float]) -> list[Column]:
+    finite = lambda c: F.when(F.col(c) == INF, F.lit(limits[c][1])).when(F.col(c) == -INF, F.lit(limits[c][0])).otherwise(F.col(c))
+    return [((finite(c) - F.lit(shift[c])) / F.lit(scale[c])).alias(f"_x_{c}") for c in features]
+
+
+def load_or_fit(spark: SparkSession, root: str, kind: str, training: Callable[[], DataFrame], features: list[str], target_recall: float) -> FittedModel | None:
+    """The model saved below ``root``, or else one fitted on ``training()``, tuned to the recall and saved there.
+
+    None without training rows of both labels.
+    """
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/*/about/_SUCCESS")
+    saved = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    if saved:
+        return FittedModel.load(spark, min(status.getPath().getParent().getParent().toString() for status in saved))
+    rows = training()
+    if rows.select("y").distinct().count() < 2:
+        return None
+    model = fit(kind, rows, features)
+    scores = model.score(rows).select(F.lit(0).alias("g"), "score", "y")
+    model.threshold = float(pick_for_recall(curve_table(scores, ["g"]), ["g"], F.lit(target_recall)).first()["threshold"])
+    model.save(spark, f"{root}/{uuid.uuid4().hex}")
+    return model
+
 
 def _balanced_weights(train: DataFrame) -> tuple[float, float]:
     c = train.agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("n1")).first()
@@ -72,17 +108,17 @@ def fit(kind: str, train: DataFrame, features: list[str], seed: int = 42) -> Fit
     """Fit one model family on ``train`` (feature columns and y)."""
     if kind not in MODEL_KINDS:
         raise ValueError(f"unknown model kind {kind!r}")
-    shift = {c: 0.0 for c in features}
-    scale = {c: 1.0 for c in features}
-    data = train.select(*[_finite(c).alias(c) for c in features], F.col("y").cast("double").alias("label"))
-    if kind == "logistic":
-        stats = data.agg(*[F.avg(c).alias(f"m_{c}") for c in features],
-                         *[F.stddev_pop(c).alias(f"s_{c}") for c in features]).first()
-        shift = {c: float(stats[f"m_{c}"] or 0.0) for c in features}
-        scale = {c: (float(stats[f"s_{c}"]) if stats[f"s_{c}"] else 1.0) for c in features}
+    finite = [F.when(F.abs(c) < INF, F.col(c)).alias(c) for c in features]
+    ends = train.select(*finite).agg(*[f(c).alias(f"{f.__name__}_{c}") for c in features for f in (F.min, F.max)]).first()
+    limits = {c: [float(ends[f"{end}_{c}"] or 0.0) for end in ("min", "max")] for c in features}
+    shift, scale = {c: 0.0 for c in features}, {c: 1.0 for c in features}
     inputs = [f"_x_{c}" for c in features]
-    staged = data.select(*[((F.col(c) - F.lit(shift[c])) / F.lit(scale[c])).alias(f"_x_{c}") for c in features],
-                         "label")
+    if kind == "logistic":
+        stats = train.select(*_inputs(features, limits, shift, scale)).agg(
+            *[F.avg(c).alias(f"m{c}") for c in inputs], *[F.stddev_pop(c).alias(f"s{c}") for c in inputs]).first()
+        shift = {c: float(stats[f"m_x_{c}"] or 0.0) for c in features}
+        scale = {c: float(stats[f"s_x_{c}"] or 1.0) for c in features}
+    staged = train.select(*_inputs(features, limits, shift, scale), F.col("y").cast("double").alias("label"))
     assembler = VectorAssembler(inputCols=inputs, outputCol="_features")
     if kind == "gbt":
         est = GBTClassifier(featuresCol="_features", labelCol="label", maxIter=100, maxDepth=3, stepSize=0.1,
@@ -100,4 +136,4 @@ def fit(kind: str, train: DataFrame, features: list[str], seed: int = 42) -> Fit
                                          maxDepth=30, minInstancesPerNode=2, featureSubsetStrategy="sqrt",
                                          bootstrap=True, seed=seed, maxMemoryInMB=512)
     model = Pipeline(stages=[assembler, est]).fit(staged)
-    return FittedModel(kind, list(features), model, shift, scale)
+    return FittedModel(kind, list(features), model, limits, shift, scale)

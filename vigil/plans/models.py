@@ -72,7 +72,8 @@ def set_members(spark: SparkSession, data_dir: str, set_name: str) -> DataFrame:
             .select("recording_id", "fold").distinct())
 
 
-def _two_class(rows: DataFrame) -> DataFrame:
+def two_class(rows: DataFrame) -> DataFrame:
+    """Recordings whose rows hold both labels."""
     return (rows.groupBy("recording_id").agg(F.count_distinct("y").alias("_k"))
             .filter(F.col("_k") >= 2).select("recording_id"))
 
@@ -92,7 +93,7 @@ def _fit_cached(key: tuple, spark: SparkSession, kind: str, train: DataFrame, fe
     model = None
     if stats["n"] and stats["k"] >= 2:
         model = fit(kind, train, features)
-        model.pipeline.write().overwrite().save(scratch_path(spark, f"model-{kind}"))
+        model.save(spark, scratch_path(spark, f"model-{kind}"))
     with _MODELS_LOCK:
         _MODELS[key] = model
     return model
@@ -109,7 +110,7 @@ def fold_scores(spark: SparkSession, data_dir: str, rows: DataFrame, members: Da
     features = list(features)
 
     def build() -> DataFrame:
-        pool = _two_class(rows) if drop_single_class else rows.select("recording_id").distinct()
+        pool = two_class(rows) if drop_single_class else rows.select("recording_id").distinct()
         folds = fold_ids(members) if only_folds is None else list(only_folds)
 
         def one(k: int) -> DataFrame | None:

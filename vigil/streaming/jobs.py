@@ -1,144 +1,166 @@
-"""Streaming jobs: ingest trend lines and keep features, labels and voted alerts current.
+"""Streaming jobs: ingest trend lines and keep features, labels, warnings and voted alerts current.
 
 Each job runs a restartable Structured Streaming query over the raw table(s)
 until everything available has been processed and returns the maintained
-table. ``root`` names the folder holding the job's state, result and
-checkpoint; re-running with the same ``root`` resumes where it stopped.
+table. ``root`` names the folder holding the job's tables and checkpoint;
+re-running with the same ``root`` resumes where it stopped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.config import DEFAULT, FULL13, TaskParams
 from vigil.functions.parsing import parse_number
-from vigil.operators.alerts import vote_filter
-from vigil.operators.features import series_frames
+from vigil.operators.alerts import vote_filter, with_changes
+from vigil.operators.features import complete_rows, series_frames
+from vigil.operators.models import load_or_fit
 from vigil.operators.resample import adaptive_resample
+from vigil.plans.dataset import Dataset
+from vigil.plans.models import set_members, two_class
 from vigil.plans.scores import merge_scores
-from vigil.streaming.maintain import RecordingStream, read_stream, touched
+from vigil.streaming.maintain import RecordingStream, read_stream
+
+KEY = "recording_id bigint, line_no bigint"
+SAMPLES = f"{KEY}, t_ms double, hr double, spo2 double"
+FEATURES = ", ".join(f"{c} double" for c in FULL13)
+FRAMES = f"{KEY}, t_ms double, spo2 double, {FEATURES}, future_min double, y int"
+SCORES = f"{KEY}, model string, model_version string, score double, scored_at timestamp, log_id bigint"
+VOTES = f"{KEY}, model string, t_ms double, score double, alert int, vote_alert int"
+CHANGES = "recording_id bigint, model string, line_no bigint, t_ms double, change string"
+
 
-SAMPLE_COLS = ["recording_id", "line_no", "t_ms", "hr", "spo2", "arrived_at"]
+def _names(schema: str) -> list[str]:
+    return [part.split()[0] for part in schema.split(", ")]
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
-    return lines.select("recording_id", "line_no", parse_number(F.col("rel_ms")).alias("t_ms"),
-                        parse_number(F.col("hr")).alias("hr"), parse_number(F.col("spo2")).alias("spo2"),
-                        "arrived_at", "rel_ms", F.col("hr").alias("hr_text"), F.col("spo2").alias("spo2_text"))
+    return lines.select("recording_id", "line_no", *[parse_number(F.col(c)).alias(name) for c, name in (("rel_ms", "t_ms"), ("hr", "hr"), ("spo2", "spo2"))])
+
+
+def _once(lines: DataFrame) -> DataFrame:
+    """Each stored line once; repeated deliveries are exact copies."""
+    others = [c for c in lines.columns if c not in ("recording_id", "line_no")]
+    return lines.groupBy("recording_id", "line_no").agg(F.first(F.struct(*others)).alias("x")).select("recording_id", "line_no", "x.*")
 
 
 def ingest_trend_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream trend lines into a clean sample table keyed by (recording_id, line_no).
 
-    Repeated deliveries are exact copies, dropped by the stream's state. It
-    keeps the key of every line, so a line counts however late it arrives.
-    Lines without a usable time go to a quarantine
-    table with their raw fields and a reason.
+    Lines without a usable time go to a quarantine table with their raw fields
+    and a reason. The stream keeps no state of its own, so a line counts however
+    late it arrives; repeated deliveries are dropped where the table is read.
     """
-    job = RecordingStream(spark, root, "ingest")
-    stream = (read_stream(spark, data_dir, "trend_samples")
-              .dropDuplicates(["recording_id", "line_no"]))
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = _parsed(batch)
-        job.store("samples", parsed.filter(F.col("t_ms").isNotNull()).select(*SAMPLE_COLS), batch_id)
-        job.store("quarantine", parsed.filter(F.col("t_ms").isNull()).select(
-            "recording_id", "line_no", "rel_ms", "hr_text", "spo2_text", "arrived_at",
-            F.lit("no_time").alias("reason")), batch_id)
-
-    job.run(stream, on_batch)
-    samples = job.state("samples")
-    if samples is None:
-        return spark.createDataFrame([], "recording_id bigint, line_no bigint, t_ms double, hr double, "
-                                         "spo2 double, arrived_at timestamp")
-    return samples.select(*SAMPLE_COLS)
-
-
-def _stream_samples(job: RecordingStream, recordings: DataFrame) -> DataFrame:
-    """Distinct clean stream samples of the given recordings from the job's state."""
-    lines = job.state("lines").join(recordings, "recording_id", "left_semi")
-    return (lines.groupBy("recording_id", "line_no")
-            .agg(F.first("t_ms").alias("t_ms"), F.first("hr").alias("hr"), F.first("spo2").alias("spo2"))
-            .filter(F.col("t_ms").isNotNull()))
-
-
-def stream_frames(spark: SparkSession, data_dir: str, root: str | None = None, params: TaskParams = DEFAULT,
-                  name: str = "frames") -> DataFrame:
-    """Keep features and labels of every prepared stream row current.
-
-    A batch's lines change the cadence, frames and horizons of their own
-    recording only, so the batch recomputes those recordings and replaces
-    their result partitions.
-    """
-    job = RecordingStream(spark, root, name)
-    stream = read_stream(spark, data_dir, "trend_samples")
+    job = RecordingStream(spark, root, "ingest", {
+        "samples": f"{SAMPLES}, arrived_at timestamp",
+        "quarantine": f"{KEY}, rel_ms string, hr string, spo2 string, arrived_at timestamp, reason string"})
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        job.store("lines", _parsed(batch).select("recording_id", "line_no", "t_ms", "hr", "spo2"), batch_id)
-        recs = touched(batch)
-        prepared = adaptive_resample(_stream_samples(job, recs), params)
-        frames = series_frames(prepared, params)
-        job.publish(frames.select("recording_id", "line_no", "t_ms", "spo2", *FULL13, "future_min", "y"))
+    def on_batch(batch: DataFrame) -> DataFrame:
+        time = parse_number(F.col("rel_ms"))
+        job.store("samples", batch.where(time.isNotNull()).select("recording_id", "line_no", time.alias("t_ms"), parse_number(F.col("hr")).alias("hr"),
+                                                                  parse_number(F.col("spo2")).alias("spo2"), "arrived_at"))
+        job.store("quarantine", batch.where(time.isNull()).select(
+            "recording_id", "line_no", "rel_ms", "hr", "spo2", "arrived_at", F.lit("no_time").alias("reason")))
+        return batch.select("recording_id").distinct()
 
-    job.run(stream, on_batch)
-    return job
+    job.run(read_stream(spark, data_dir, "trend_samples"), on_batch)
+    return _once(job.read("samples").drop("batch"))
+
+
+def _maintained(job: RecordingStream, data_dir: str, table: str, result: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Keep ``table`` equal to ``result`` of all clean stream samples, recomputing the recordings that a batch touches."""
+    def on_batch(batch: DataFrame) -> DataFrame:
+        job.store("lines", _parsed(batch))
+        new = job.read("lines").where(F.col("batch") == job.attempt[0]).select("recording_id").distinct()
+        samples = _once(job.read("lines", new).drop("batch")).where(F.col("t_ms").isNotNull())
+        job.store(table, result(samples).select(*_names(job.tables[table])))
+        return new
 
+    job.run(read_stream(job.spark, data_dir, "trend_samples"), on_batch)
+    return job.current(table)
 
-def stream_rolling_features(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+
+def stream_rolling_features(spark: SparkSession, data_dir: str, root: str | None = None, params: TaskParams = DEFAULT) -> DataFrame:
     """Trailing features of the streamed recordings, kept current as lines arrive."""
-    job = stream_frames(spark, data_dir, root, name="features")
-    out = job.result(["recording_id", "line_no", "t_ms", *FULL13])
-    return out if out is not None else spark.createDataFrame(
-        [], "recording_id bigint, line_no bigint, t_ms double, " + ", ".join(f"{c} double" for c in FULL13))
+    job = RecordingStream(spark, root, "features", {"lines": SAMPLES, "features": f"{KEY}, t_ms double, {FEATURES}"})
+    return _maintained(job, data_dir, "features", lambda samples: series_frames(adaptive_resample(samples, params), params, labels=False))
 
 
-def stream_event_labels(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_event_labels(spark: SparkSession, data_dir: str, root: str | None = None, params: TaskParams = DEFAULT) -> DataFrame:
     """Look-ahead labels of the streamed recordings, revised when late lines land."""
-    job = stream_frames(spark, data_dir, root, name="labels")
-    out = job.result(["recording_id", "line_no", "t_ms", "spo2", "future_min", "y"])
-    return out if out is not None else spark.createDataFrame(
-        [], "recording_id bigint, line_no bigint, t_ms double, spo2 double, future_min double, y int")
+    job = RecordingStream(spark, root, "labels", {"lines": SAMPLES, "labels": f"{KEY}, t_ms double, spo2 double, future_min double, y int"})
+    return _maintained(job, data_dir, "labels", lambda samples: series_frames(adaptive_resample(samples, params), params, features=False))
+
+
+def live_early_warning(spark: SparkSession, data_dir: str, root: str | None = None, set_name: str = "pilot",
+                       target_recall: float = 0.80, params: TaskParams = DEFAULT) -> DataFrame:
+    """Warnings on every streamed recording outside a study set, by one model fitted on the set.
+
+    The model is saved with its scaling and threshold below ``root``; later runs
+    load it and fit nothing. Without rows of both labels there are no warnings.
+    """
+    job = RecordingStream(spark, root, "warnings", {
+        "lines": SAMPLES, "warnings": f"{KEY}, t_ms double, spo2 double, score double, threshold double, alert int"})
+    members = set_members(spark, data_dir, set_name).select("recording_id").distinct()
+
+    def training() -> DataFrame:
+        rows = Dataset(spark, data_dir, params).model_rows().join(members, "recording_id", "left_semi")
+        return rows.join(two_class(rows), "recording_id", "left_semi")
+
+    model = load_or_fit(spark, f"{job.root}/model", "gbt", training, FULL13, target_recall)
+
+    def warnings(samples: DataFrame) -> DataFrame:
+        rows = complete_rows(series_frames(adaptive_resample(samples.join(members, "recording_id", "left_anti"), params), params, labels=False))
+        return model.score(rows).withColumn("threshold", F.lit(model.threshold)).withColumn("alert", (F.col("score") >= model.threshold).cast("int"))
+
+    if model is None:
+        return spark.createDataFrame([], job.tables["warnings"])
+    return _maintained(job, data_dir, "warnings", warnings)
+
+
+def _voted(spark: SparkSession, data_dir: str, root: str | None, threshold: float, k: int, n: int) -> RecordingStream:
+    """Keep voted alerts, and the feed of their changes, current from streamed lines and scores."""
+    job = RecordingStream(spark, root, "votes", {"lines": SAMPLES, "scores": SCORES, "votes": VOTES, "changes": CHANGES, "feed": f"{CHANGES}, withdrawn boolean"})
+    lines, scores = read_stream(spark, data_dir, "trend_samples"), read_stream(spark, data_dir, "score_log")
+    lines = lines.select(F.struct("recording_id", "line_no", "rel_ms", "hr", "spo2").alias("line"))
+    both = lines.unionByName(scores.select(F.struct(*_names(SCORES)).alias("entry")), allowMissingColumns=True)
+
+    def on_batch(batch: DataFrame) -> DataFrame:
+        job.store("lines", _parsed(batch.where("line is not null").select("line.*")))
+        job.store("scores", batch.where("entry is not null").select("entry.*"))
+        new = (job.read("lines").select("recording_id", "batch").union(job.read("scores").select("recording_id", "batch"))
+               .where(F.col("batch") == job.attempt[0]).select("recording_id").distinct())
+        samples = _once(job.read("lines", new).drop("batch")).where(F.col("t_ms").isNotNull()).select("recording_id", "line_no", "t_ms")
+        current = merge_scores(job.read("scores", new).drop("batch")).where(F.col("score").isNotNull())
+        rows = current.join(samples, ["recording_id", "line_no"]).withColumn("alert", (F.col("score") >= threshold).cast("int"))
+        job.store("votes", vote_filter(rows, ["recording_id", "model"], [(k, n)]).select(*_names(VOTES)))
+
+        votes = job.read("votes", new).where(F.col("batch") == job.attempt[0]).drop("batch")
+        job.store("changes", with_changes(votes, ["recording_id", "model"], "vote_alert").select(*_names(CHANGES)))
+        now = job.read("changes", new).where(F.col("batch") == job.attempt[0]).drop("batch")
+        before = job.current("changes", new, earlier=True)
+        job.store("feed", now.exceptAll(before).withColumn("withdrawn", F.lit(False)).union(before.exceptAll(now).withColumn("withdrawn", F.lit(True))))
+        return new
+
+    job.run(both, on_batch)
+    return job
 
 
 def stream_vote_alerts(spark: SparkSession, data_dir: str, root: str | None = None, threshold: float = 0.5,
                        k: int = 5, n: int = 7) -> DataFrame:
-    """k-of-n voted alerts from streamed scores over streamed lines, ordered by line time.
+    """k-of-n voted alerts from streamed scores over streamed lines, ordered by line time."""
+    return _voted(spark, data_dir, root, threshold, k, n).current("votes")
+
+
+def alert_change_feed(spark: SparkSession, data_dir: str, root: str | None = None, threshold: float = 0.5,
+                      k: int = 5, n: int = 7) -> DataFrame:
+    """The moments at which a voted alert is raised or cleared.
 
-    Lines and score entries arrive on two streams, unioned into one; a batch
-    stores both, then recomputes the votes of the recordings it touched from
-    their clean lines and current (latest) scores.
+    The table ``feed`` below ``root`` holds each change once, in the batch that
+    showed it, and once more as withdrawn if later input disproves it. What is
+    returned are the changes that still hold.
     """
-    job = RecordingStream(spark, root, "votes")
-    null_s, null_d, null_l, null_t = (F.lit(None).cast(t) for t in ("string", "double", "long", "timestamp"))
-    lines = read_stream(spark, data_dir, "trend_samples").select(
-        F.lit("line").alias("kind"), "recording_id", "line_no", "rel_ms", "hr", "spo2",
-        null_s.alias("model"), null_s.alias("model_version"), null_d.alias("score"), null_t.alias("scored_at"),
-        null_l.alias("log_id"))
-    scores = read_stream(spark, data_dir, "score_log").select(
-        F.lit("score").alias("kind"), "recording_id", "line_no", null_s.alias("rel_ms"), null_s.alias("hr"),
-        null_s.alias("spo2"), "model", "model_version", "score", "scored_at", "log_id")
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        ln = batch.filter(F.col("kind") == "line")
-        job.store("lines", ln.select("recording_id", "line_no", parse_number(F.col("rel_ms")).alias("t_ms"),
-                                     parse_number(F.col("hr")).alias("hr"),
-                                     parse_number(F.col("spo2")).alias("spo2")), batch_id)
-        job.store("scores", batch.filter(F.col("kind") == "score").select(
-            "recording_id", "line_no", "model", "model_version", "score", "scored_at", "log_id"), batch_id)
-        recs = touched(batch)
-        samples = _stream_samples(job, recs)
-        st = job.state("scores")
-        if st is None:
-            return
-        current = merge_scores(st.join(recs, "recording_id", "left_semi")).filter(F.col("score").isNotNull())
-        rows = (current.select("recording_id", "line_no", "model", "score")
-                .join(samples.select("recording_id", "line_no", "t_ms"), ["recording_id", "line_no"])
-                .withColumn("alert", (F.col("score") >= threshold).cast("int")))
-        voted = vote_filter(rows, ["recording_id", "model"], [(k, n)])
-        job.publish(voted.select("recording_id", "line_no", "model", "t_ms", "score", "alert", "vote_alert"))
-
-    job.run(lines.unionByName(scores), on_batch)
-    out = job.result(["recording_id", "line_no", "model", "t_ms", "score", "alert", "vote_alert"])
-    return out if out is not None else spark.createDataFrame(
-        [], "recording_id bigint, line_no bigint, model string, t_ms double, score double, alert int, vote_alert int")
+    return _voted(spark, data_dir, root, threshold, k, n).current("changes")

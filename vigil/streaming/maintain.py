@@ -1,22 +1,20 @@
 """Keep per-recording tables current as raw lines stream in.
 
-A Structured Streaming query reads the raw table(s) and hands every
-micro-batch to ``foreachBatch``, which
-
-1. stores the batch's raw rows in a state table partitioned by recording and
-   batch (overwriting the same batch on a retry, so a restart after a stop
-   neither loses nor repeats rows), and
-2. recomputes the derived rows of the recordings the batch touched from the
-   whole state of those recordings and overwrites their partitions of the
-   result table (dynamic partition overwrite, again idempotent).
-
-Late or repeated lines therefore update exactly the recordings they belong to,
-and the final result does not depend on arrival order or batch boundaries.
-The checkpoint folder of the query records which input files were consumed.
+A Structured Streaming query reads the raw table(s) and hands every micro-batch
+to ``foreachBatch``. A batch stores its raw rows, computes the results of the
+recordings it touched from all their stored rows, and stores these too. The
+newest batch of a recording holds its result, so late lines revise it and a
+result that no longer holds is gone, without any file being changed.
+
+Every attempt at a batch writes folders of its own and counts once its list of
+touched recordings is complete. A restart after a stop thus neither loses nor
+repeats rows. Tables are split into buckets of recordings, and a batch reads
+only the buckets that it touched.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +23,8 @@ from pyspark.sql import functions as F
 from vigil.session import scratch_path
 from vigil.sources.tables import SCHEMAS, table_path
 
+BUCKETS = 64
+
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """A table of the data folder as a stream, with its declared schema.
@@ -43,67 +43,65 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 class RecordingStream:
-    """State and result tables below ``root`` maintained by one streaming query."""
+    """Tables below ``root`` that one streaming query maintains; ``tables`` gives their columns, recording_id first."""
 
-    def __init__(self, spark: SparkSession, root: str | None, name: str):
+    def __init__(self, spark: SparkSession, root: str | None, name: str, tables: dict[str, str]):
         self.spark = spark
-        self.root = root or scratch_path(spark, f"stream-{name}")
-        self.name = name
-
-    def state_path(self, table: str) -> str:
-        return f"{self.root}/state/{table}"
-
-    @property
-    def result_path(self) -> str:
-        return f"{self.root}/result"
-
-    @property
-    def checkpoint_path(self) -> str:
-        return f"{self.root}/checkpoint"
-
-    def state(self, table: str, schema: str | None = None) -> DataFrame | None:
-        path = self.state_path(table)
-        if not _exists(self.spark, path):
-            return None
-        return self.spark.read.parquet(path)
-
-    def store(self, table: str, rows: DataFrame, batch_id: int) -> None:
-        """Write one batch's rows of a state table; a retried batch overwrites itself."""
-        (rows.withColumn("batch", F.lit(int(batch_id)))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("recording_id", "batch").parquet(self.state_path(table)))
-
-    def publish(self, rows: DataFrame) -> None:
-        """Replace the result partitions of the recordings present in ``rows``."""
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("recording_id").parquet(self.result_path))
-
-    def run(self, stream: DataFrame, on_batch: Callable[[DataFrame, int], None]) -> None:
-        """Process everything available now, then stop (restartable from the checkpoint)."""
-        query = (stream.writeStream.foreachBatch(on_batch)
-                 .option("checkpointLocation", self.checkpoint_path)
-                 .trigger(availableNow=True).start())
+        self.root = (root or scratch_path(spark, f"stream-{name}")).rstrip("/")
+        self.tables = {**tables, "touched": "recording_id bigint"}
+        self.attempt: tuple[int, str] | None = None
+
+    def _attempts(self) -> dict[int, str]:
+        """The folder name of every batch that counts: complete ones before the current one, and the current one."""
+        pattern = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/touched/attempt=*/_SUCCESS")
+        done = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+        names = sorted(status.getPath().getParent().getName().removeprefix("attempt=") for status in done or [])
+        found = {int(name.split("-")[0]): name for name in names}
+        if self.attempt:
+            found = {batch: name for batch, name in found.items() if batch < self.attempt[0]} | dict([self.attempt])
+        return found
+
+    def store(self, table: str, rows: DataFrame) -> None:
+        """Add rows to a table as part of the current batch."""
+        batch, name = self.attempt
+        (rows.withColumn("batch", F.lit(batch).cast("long")).withColumn("bucket", F.pmod(F.xxhash64("recording_id"), F.lit(BUCKETS)).cast("int"))
+         .write.partitionBy("bucket").parquet(f"{self.root}/{table}/attempt={name}"))
+
+    def read(self, table: str, recordings: DataFrame | None = None) -> DataFrame:
+        """Stored rows with the number of their batch, of all recordings or of those given."""
+        schema = f"{self.tables[table]}, batch bigint, attempt string, bucket int"
+        paths = [f"{self.root}/{table}/attempt={name}" for name in self._attempts().values()]
+        paths = [path for path in paths if _is_dir(self.spark, path)]
+        rows = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}").parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        if recordings is not None:
+            buckets = recordings.select(F.pmod(F.xxhash64("recording_id"), F.lit(BUCKETS)).cast("int").alias("bucket")).distinct().collect()
+            rows = rows.where(F.col("bucket").isin([r["bucket"] for r in buckets])).join(recordings, "recording_id", "left_semi")
+        return rows.drop("attempt", "bucket")
+
+    def current(self, table: str, recordings: DataFrame | None = None, earlier: bool = False) -> DataFrame:
+        """Results as the newest batch of each recording left them; ``earlier`` leaves out the current batch."""
+        rows, touched = self.read(table, recordings), self.read("touched", recordings)
+        if earlier:
+            rows, touched = (x.where(F.col("batch") < self.attempt[0]) for x in (rows, touched))
+        newest = touched.groupBy("recording_id").agg(F.max("batch").alias("batch"))
+        return rows.join(newest, ["recording_id", "batch"], "left_semi").drop("batch")
+
+    def run(self, stream: DataFrame, on_batch: Callable[[DataFrame], DataFrame]) -> None:
+        """Process everything available now, then stop (restartable from the checkpoint).
+
+        ``on_batch`` stores what a batch gives and returns the recordings it touched.
+        """
+        def step(batch: DataFrame, number: int) -> None:
+            self.attempt = (number, f"{number:09d}-{uuid.uuid4().hex[:12]}")
+            self.store("touched", on_batch(batch))
+
+        query = (stream.writeStream.foreachBatch(step)
+                 .option("checkpointLocation", f"{self.root}/checkpoint").trigger(availableNow=True).start())
         query.awaitTermination()
-
-    def result(self, columns: list[str]) -> DataFrame:
-        if not _exists(self.spark, self.result_path):
-            return None
-        return self.spark.read.parquet(self.result_path).select(*columns)
-
-
-def touched(batch: DataFrame) -> DataFrame:
-    """Distinct recordings of a micro-batch."""
-    return batch.select("recording_id").distinct()
+        self.attempt = None
