@@ -29,7 +29,7 @@ from vigil.operators.resample import adaptive_resample
 from vigil.plans.dataset import Dataset
 from vigil.plans.profile import missing_ratio, split_in_time
 from vigil.plans.scores import churn_counts, stage2_pick
-from vigil.plans.store import materialized
+from vigil.plans.store import input_state, materialized
 from vigil.session import scratch_path
 
 LINE = ["recording_id", "line_no"]
@@ -112,13 +112,14 @@ def fold_scores(spark: SparkSession, data_dir: str, rows: DataFrame, members: Da
     def build() -> DataFrame:
         pool = two_class(rows) if drop_single_class else rows.select("recording_id").distinct()
         folds = fold_ids(members) if only_folds is None else list(only_folds)
+        state = input_state(spark, data_dir)
 
         def one(k: int) -> DataFrame | None:
             test_ids = members.filter(F.col("fold") == k).select("recording_id")
             train_ids = members.filter(F.col("fold") != k).select("recording_id").join(pool, "recording_id", "left_semi")
             train = rows.join(train_ids, "recording_id", "left_semi")
             test = rows.join(test_ids, "recording_id", "left_semi")
-            key = (spark.sparkContext.applicationId, data_dir, kind, tuple(features), drop_single_class, *cache_key, k)
+            key = (spark.sparkContext.applicationId, data_dir, state, kind, tuple(features), drop_single_class, *cache_key, k)
             model = _fit_cached(key, spark, kind, train, features)
             if model is None:
                 return None

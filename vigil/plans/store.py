@@ -15,14 +15,32 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 
 from vigil.session import scratch_path
+from vigil.sources.tables import SCHEMAS, table_path
 
 _LOCK = threading.Lock()
 _TABLES: dict[tuple, str] = {}
 
 
+def input_state(spark: SparkSession, data_dir: str) -> int:
+    """A number that changes when a file of the input tables is added, removed or written anew."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    files = []
+    for name in SCHEMAS:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        fs = path.getFileSystem(conf)
+        listed = fs.listFiles(path, True) if fs.exists(path) else None
+        while listed is not None and listed.hasNext():
+            file = listed.next()
+            files.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return hash(tuple(sorted(files)))
+
+
 def materialized(spark: SparkSession, key: tuple, build, sort_by: tuple[str, ...] = ()) -> DataFrame:
-    """Return the table for ``key``, writing ``build()`` on first use in this session."""
-    k = (spark.sparkContext.applicationId, *key)
+    """Return the table for ``key`` (its name, the data folder, then parameters), writing ``build()`` on first use.
+
+    A table lasts for the session, or until a file of the data folder changes.
+    """
+    k = (spark.sparkContext.applicationId, *key, input_state(spark, key[1]))
     with _LOCK:
         path = _TABLES.get(k)
     if path is None:
