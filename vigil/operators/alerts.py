@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigil.operators.sequence import frame_key, trailing, with_halo_blocks, with_positions
+from vigil.operators.sequence import frame_key, trailing, with_halo_blocks, with_positions, with_previous, with_running_sum
 
 
 def vote_filter(rows: DataFrame, series: Sequence[str], settings: Sequence[tuple[int, int]],
@@ -73,6 +73,18 @@ def with_changes(rows: DataFrame, series: Sequence[str], alert: str) -> DataFram
             .withColumn("change", F.when(F.col(alert) == 1, "raised").otherwise("cleared")).drop("_rn", "_rblk", "_home", "_before"))
 
 
+def time_at_level(events: DataFrame, groups: Sequence[str], t: str, step: str) -> DataFrame:
+    """Groups, ``level`` and ``ms``: how long the running sum of ``step`` over time ``t`` stayed at each level above 0.
+
+    Events at one moment count together. No level lasts past a group's last event. Group columns must not be null.
+    """
+    groups = list(groups)
+    net = events.groupBy(*groups, t).agg(F.sum(step).alias("_step"))
+    d = with_previous(with_running_sum(net, groups, [t], "_step", "_level"), groups, t, "_since")
+    return (d.withColumn("level", (F.col("_level") - F.col("_step")).cast("int")).where(F.col("level") > 0)
+            .groupBy(*groups, "level").agg(F.sum(F.col(t) - F.col("_since")).alias("ms")).where(F.col("ms") > 0))
+
+
 def with_time_index(rows: DataFrame, series: Sequence[str], out: str = "time_index") -> DataFrame:
     """Zero-based position within each series ordered by t_ms, then line_no."""
     return with_positions(rows, series, ("t_ms", "line_no"), "_rn").withColumn(out, F.col("_rn") - 1).drop("_rn")

@@ -12,6 +12,7 @@ from vigil.config import DEFAULT, FEATURE_SETS, FULL13, TaskParams
 from vigil.functions.parsing import null_ratio, strip_space
 from vigil.operators import cadence as cad
 from vigil.operators.features import complete_rows, series_frames
+from vigil.operators.median import exact_median
 from vigil.operators.resample import adaptive_resample, resample
 from vigil.operators.sequence import with_halo_blocks, with_positions
 from vigil.plans.dataset import Dataset
@@ -136,22 +137,23 @@ def recording_diagnostics(spark: SparkSession, data_dir: str, set_name: str = "c
         F.when(read_fail | (F.col("n_time_ok") < 10), F.lit(None)).otherwise(F.col("dt_ms")).cast("double").alias("dt_ms"))
 
 
-def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late streamed lines land relative to their own wall-clock time, per recording."""
-    t = Tables(spark, data_dir)
+def with_lateness(t: Tables) -> DataFrame:
+    """Timed stream lines of recordings with a known start, with ``lateness_s``: arrival after the line's own wall-clock time."""
     rec = t.recordings.filter(F.col("started_at").isNotNull()).select("recording_id", "started_at")
-    lines = ingest.clean_stream_samples(t.trend_samples).join(rec, KEY)
     late = ((F.unix_micros("arrived_at") - F.unix_micros("started_at")).cast("double") / 1e6
             - F.col("t_ms") / 1000.0)
-    return (lines.withColumn("lateness_s", late).groupBy("recording_id").agg(
+    return ingest.clean_stream_samples(t.trend_samples).join(rec, KEY).withColumn("lateness_s", late)
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late streamed lines land relative to their own wall-clock time, per recording."""
+    lines = with_lateness(Tables(spark, data_dir))
+    counts = lines.groupBy("recording_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(F.col("lateness_s") > 600).alias("n_late_10m"),
         F.count_if(F.col("lateness_s") > 3600).alias("n_late_1h"),
-        F.max("lateness_s").alias("max_lateness_s"),
-        F.percentile("lateness_s", 0.5).alias("median_lateness_s"))
-        .select("recording_id", F.col("n_lines").cast("long"), F.col("n_late_10m").cast("long"),
-                F.col("n_late_1h").cast("long"), "max_lateness_s",
-                F.col("median_lateness_s").cast("double")))
+        F.max("lateness_s").alias("max_lateness_s"))
+    return counts.join(exact_median(lines, KEY, "lateness_s", "median_lateness_s"), KEY, "left")
 
 
 def catalog_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

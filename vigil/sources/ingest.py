@@ -119,6 +119,22 @@ def export_data_lines(export_lines: DataFrame) -> DataFrame:
             ))
 
 
+def export_columns(export_lines: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Text of chosen columns on the data lines of files that have all required columns.
+
+    ``columns`` maps each output name to a header name; a column that a file
+    lacks is null. Columns: recording_id, line_no, then the chosen ones.
+    """
+    names = F.transform(csv_fields(strip_bom(strip_line_end(F.col("line")))), unquote)
+    headers = (export_lines.filter(F.col("line_no") == 0).select("file_path", names.alias("_names"))
+               .where(F.forall(F.array(*map(F.lit, REQUIRED_COLUMNS)), lambda c: F.array_contains("_names", c)))
+               .select("file_path", *[F.array_position("_names", name).cast("int").alias(f"_at_{out}") for out, name in columns.items()]))
+    line = strip_line_end(F.col("line"))
+    data = export_lines.filter((F.col("line_no") > 0) & (strip_space(line) != "")).withColumn("_fields", csv_fields(line)).join(headers, "file_path")
+    return data.select(recording_id_of_file(F.col("file_path")).alias("recording_id"), "line_no",
+                       *[field_at(F.col("_fields"), f"_at_{out}").alias(out) for out in columns])
+
+
 def clean_export_samples(export_lines: DataFrame) -> DataFrame:
     """Clean samples of the exports: non-blank data lines of complete files with a time."""
     return (export_data_lines(export_lines)

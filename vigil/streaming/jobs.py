@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 from vigil.config import DEFAULT, FULL13, TaskParams
 from vigil.functions.parsing import parse_number
-from vigil.operators.alerts import vote_filter, with_changes
+from vigil.operators.alerts import time_at_level, vote_filter, with_changes
 from vigil.operators.features import complete_rows, series_frames
 from vigil.operators.models import load_or_fit
 from vigil.operators.resample import adaptive_resample
 from vigil.plans.dataset import Dataset
 from vigil.plans.models import set_members, two_class
 from vigil.plans.scores import merge_scores
+from vigil.sources.tables import Tables
 from vigil.streaming.maintain import RecordingStream, read_stream
 
 KEY = "recording_id bigint, line_no bigint"
@@ -164,3 +165,30 @@ def alert_change_feed(spark: SparkSession, data_dir: str, root: str | None = Non
     returned are the changes that still hold.
     """
     return _voted(spark, data_dir, root, threshold, k, n).current("changes")
+
+
+def alarm_spans(changes: DataFrame, votes: DataFrame) -> DataFrame:
+    """Alarms as steps: +1 where one is raised, -1 where it is cleared or, if it never is, at the last scored row.
+
+    Columns: recording_id, model, t_ms, step.
+    """
+    key = ["recording_id", "model"]
+    steps = changes.select(*key, "t_ms", F.when(F.col("change") == "raised", 1).otherwise(-1).alias("step"))
+    still_on = steps.groupBy(*key).agg(F.sum("step").alias("on")).where(F.col("on") > 0).select(*key)
+    ends = votes.groupBy(*key).agg(F.max("t_ms").alias("t_ms")).join(still_on, key, "left_semi")
+    return steps.union(ends.select(*key, "t_ms", F.lit(-1)))
+
+
+def simultaneous_alarms(spark: SparkSession, data_dir: str, root: str | None = None, threshold: float = 0.5,
+                        k: int = 5, n: int = 7) -> DataFrame:
+    """Hours during which exactly ``n_at_once`` recordings of a ward are in alarm, per model.
+
+    Recordings without a catalogued start are left out; those without a ward are a group of their own.
+    """
+    job = _voted(spark, data_dir, root, threshold, k, n)
+    placed = Tables(spark, data_dir).recordings.where(F.col("started_at").isNotNull()).select(
+        "recording_id", F.coalesce(F.concat(F.lit("="), "ward"), F.lit("")).alias("place"), (F.unix_micros("started_at") / 1000.0).alias("start"))
+    events = alarm_spans(job.current("changes"), job.current("votes")).join(placed, "recording_id").withColumn("at", F.col("start") + F.col("t_ms"))
+    return time_at_level(events, ["place", "model"], "at", "step").select(
+        F.when(F.col("place") != "", F.substring("place", 2, 2**31 - 1)).alias("ward"), "model",
+        F.col("level").alias("n_at_once"), (F.col("ms") / 3_600_000.0).alias("hours"))
