@@ -22,10 +22,11 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,6 +55,19 @@ class FittedModel:
     shift: dict[str, float]
     scale: dict[str, float]
     threshold: float | None = None
+    setting: dict[str, int] | None = None
+
+    def with_first_trees(self, n: int) -> FittedModel:
+        """The boosted model as it was after its first ``n`` trees, the same as one fitted with only these."""
+        boosted = self.pipeline.stages[-1]
+        gateway, ml = SparkContext._gateway, SparkContext._jvm.org.apache.spark.ml
+        n = min(n, boosted.getNumTrees)
+        trees, weights = gateway.new_array(ml.regression.DecisionTreeRegressionModel, n), gateway.new_array(SparkContext._jvm.double, n)
+        for i, tree in enumerate(list(boosted._java_obj.trees())[:n]):
+            trees[i], weights[i] = tree, float(boosted.treeWeights[i])
+        first = GBTClassificationModel(ml.classification.GBTClassificationModel(f"{boosted.uid}_{n}", trees, weights))
+        first.setFeaturesCol(boosted.getFeaturesCol())
+        return replace(self, pipeline=PipelineModel([*self.pipeline.stages[:-1], first]), setting=self.setting and {**self.setting, "n_trees": n})
 
     def score(self, rows: DataFrame, out: str = "score") -> DataFrame:
         """Add ``out``: the probability of y = 1. The input columns are kept."""
@@ -104,8 +118,8 @@ def _balanced_weights(train: DataFrame) -> tuple[float, float]:
     return (n / (2.0 * n0) if n0 else 0.0, n / (2.0 * n1) if n1 else 0.0)
 
 
-def fit(kind: str, train: DataFrame, features: list[str], seed: int = 42) -> FittedModel:
-    """Fit one model family on ``train`` (feature columns and y)."""
+def fit(kind: str, train: DataFrame, features: list[str], seed: int = 42, max_depth: int = 3, n_trees: int = 100) -> FittedModel:
+    """Fit one model family on ``train`` (feature columns and y); depth and number of trees are those of ``gbt``."""
     if kind not in MODEL_KINDS:
         raise ValueError(f"unknown model kind {kind!r}")
     finite = [F.when(F.abs(c) < INF, F.col(c)).alias(c) for c in features]
@@ -121,7 +135,7 @@ def fit(kind: str, train: DataFrame, features: list[str], seed: int = 42) -> Fit
     staged = train.select(*_inputs(features, limits, shift, scale), F.col("y").cast("double").alias("label"))
     assembler = VectorAssembler(inputCols=inputs, outputCol="_features")
     if kind == "gbt":
-        est = GBTClassifier(featuresCol="_features", labelCol="label", maxIter=100, maxDepth=3, stepSize=0.1,
+        est = GBTClassifier(featuresCol="_features", labelCol="label", maxIter=n_trees, maxDepth=max_depth, stepSize=0.1,
                             lossType="logistic", seed=seed)
     else:
         w0, w1 = _balanced_weights(train)
@@ -136,4 +150,5 @@ def fit(kind: str, train: DataFrame, features: list[str], seed: int = 42) -> Fit
                                          maxDepth=30, minInstancesPerNode=2, featureSubsetStrategy="sqrt",
                                          bootstrap=True, seed=seed, maxMemoryInMB=512)
     model = Pipeline(stages=[assembler, est]).fit(staged)
-    return FittedModel(kind, list(features), model, limits, shift, scale)
+    setting = {"max_depth": max_depth, "n_trees": n_trees} if kind == "gbt" else None
+    return FittedModel(kind, list(features), model, limits, shift, scale, setting=setting)

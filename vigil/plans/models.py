@@ -85,20 +85,33 @@ def fold_ids(members: DataFrame) -> list[int]:
 
 # ------------------------------------------------------------------ fitting and scoring
 
-def _fit_cached(key: tuple, spark: SparkSession, kind: str, train: DataFrame, features: list[str]) -> FittedModel | None:
+def _fit_cached(key: tuple, spark: SparkSession, kind: str, train: DataFrame, features: list[str], **setting: int) -> FittedModel | None:
     with _MODELS_LOCK:
         if key in _MODELS:
             return _MODELS[key]
     stats = train.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("y").alias("k")).first()
     model = None
     if stats["n"] and stats["k"] >= 2:
-        model = fit(kind, train, features)
+        model = fit(kind, train, features, **setting)
         model.save(spark, scratch_path(spark, f"model-{kind}"))
     with _MODELS_LOCK:
         _MODELS[key] = model
     return model
 
 
+def fold_model(spark: SparkSession, data_dir: str, rows: DataFrame, members: DataFrame, kind: str, features: Sequence[str],
+               drop_single_class: bool, cache_key: tuple, k: int, **setting: int) -> tuple[FittedModel | None, DataFrame, DataFrame]:
+    """Fold k's model (None unless its training rows hold both labels), training rows and test rows."""
+    pool = two_class(rows) if drop_single_class else rows.select("recording_id").distinct()
+    test_ids = members.filter(F.col("fold") == k).select("recording_id")
+    train_ids = members.filter(F.col("fold") != k).select("recording_id").join(pool, "recording_id", "left_semi")
+    train = rows.join(train_ids, "recording_id", "left_semi")
+    test = rows.join(test_ids, "recording_id", "left_semi")
+    key = (spark.sparkContext.applicationId, data_dir, input_state(spark, data_dir), kind, tuple(features), drop_single_class, *cache_key,
+           *sorted(setting.items()), k)
+    return _fit_cached(key, spark, kind, train, list(features), **setting), train, test
+
+
 def fold_scores(spark: SparkSession, data_dir: str, rows: DataFrame, members: DataFrame, kind: str,
                 features: Sequence[str], drop_single_class: bool, cache_key: tuple,
                 only_folds: Sequence[int] | None = None) -> DataFrame:
@@ -110,17 +123,10 @@ def fold_scores(spark: SparkSession, data_dir: str, rows: DataFrame, members: Da
     features = list(features)
 
     def build() -> DataFrame:
-        pool = two_class(rows) if drop_single_class else rows.select("recording_id").distinct()
         folds = fold_ids(members) if only_folds is None else list(only_folds)
-        state = input_state(spark, data_dir)
 
         def one(k: int) -> DataFrame | None:
-            test_ids = members.filter(F.col("fold") == k).select("recording_id")
-            train_ids = members.filter(F.col("fold") != k).select("recording_id").join(pool, "recording_id", "left_semi")
-            train = rows.join(train_ids, "recording_id", "left_semi")
-            test = rows.join(test_ids, "recording_id", "left_semi")
-            key = (spark.sparkContext.applicationId, data_dir, state, kind, tuple(features), drop_single_class, *cache_key, k)
-            model = _fit_cached(key, spark, kind, train, features)
+            model, train, test = fold_model(spark, data_dir, rows, members, kind, features, drop_single_class, cache_key, k)
             if model is None:
                 return None
             both = train.withColumn("split", F.lit("train")).unionByName(test.withColumn("split", F.lit("test")))
@@ -190,7 +196,7 @@ def test_auc(scores: DataFrame, keys: Sequence[str], score: str = "score") -> Da
     return cv.roc_auc(cv.curve_table(test, keys), keys).select(*keys, "roc_auc")
 
 
-def _ok_folds(spark, data_dir, rows, members, drop_single_class) -> DataFrame:
+def ok_folds(spark, data_dir, rows, members, drop_single_class) -> DataFrame:
     prepared_ids = Dataset(spark, data_dir).prepared().select("recording_id").distinct()
     return fold_status(rows, members, prepared_ids, drop_single_class)
 
@@ -228,7 +234,7 @@ def forest_scores(spark: SparkSession, data_dir: str, set_name: str = "pilot") -
 REPORT_METRICS = ("threshold", "roc_auc", "precision", "recall", "f1")
 
 
-def _evaluate(scores: DataFrame, status: DataFrame, target: float) -> DataFrame:
+def evaluate_folds(scores: DataFrame, status: DataFrame, target: float) -> DataFrame:
     """Per fold: status, tuned threshold and test metrics (metrics null unless ok)."""
     thr = tuned_thresholds(scores, ["fold"], target=target)
     test = scores.filter(F.col("split") == "test").join(thr, "fold")
@@ -253,8 +259,8 @@ def loco_evaluation(spark: SparkSession, data_dir: str, set_name: str = "pilot",
     rows = Dataset(spark, data_dir).model_rows()
     members = set_members(spark, data_dir, set_name)
     scores = fold_scores(spark, data_dir, rows, members, "gbt", FULL13, True, (set_name, "full13", "drop"))
-    status = _ok_folds(spark, data_dir, rows, members, True)
-    report = _evaluate(scores, status, target_recall)
+    status = ok_folds(spark, data_dir, rows, members, True)
+    report = evaluate_folds(scores, status, target_recall)
     if out_dir is not None:
         report.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(f"{out_dir}/fold_report")
         ok = F.col("status") == "ok"
@@ -371,7 +377,7 @@ def default_vs_tuned(spark: SparkSession, data_dir: str, set_name: str = "pilot"
     rows = Dataset(spark, data_dir).model_rows()
     members = set_members(spark, data_dir, set_name)
     scores = fold_scores(spark, data_dir, rows, members, "logistic", FULL13, False, (set_name, "full13", "keep"))
-    status = _ok_folds(spark, data_dir, rows, members, False)
+    status = ok_folds(spark, data_dir, rows, members, False)
     ok = status.filter(F.col("status") == "ok").select("fold", "n_test", "test_pos")
     thr = tuned_thresholds(scores, ["fold"], target=target_recall)
     test = scores.filter(F.col("split") == "test").join(thr, "fold").join(ok, "fold")
@@ -406,7 +412,7 @@ def model_comparison(spark: SparkSession, data_dir: str, set_name: str = "pilot"
     """Logistic regression, random forest and boosted trees on identical held-out folds."""
     rows = Dataset(spark, data_dir).model_rows()
     members = set_members(spark, data_dir, set_name)
-    status = _ok_folds(spark, data_dir, rows, members, False)
+    status = ok_folds(spark, data_dir, rows, members, False)
     ok = status.filter(F.col("status") == "ok").select("fold")
     parts = []
     for kind in ("logistic", "forest", "gbt"):
@@ -433,7 +439,7 @@ def gated_cascade_evaluation(spark: SparkSession, data_dir: str, set_name: str =
     """Boosted trees gate, logistic regression confirms; three variants per ok fold."""
     rows = Dataset(spark, data_dir).model_rows()
     members = set_members(spark, data_dir, set_name)
-    status = _ok_folds(spark, data_dir, rows, members, False)
+    status = ok_folds(spark, data_dir, rows, members, False)
     ok = status.filter(F.col("status") == "ok").select("fold")
     s1 = fold_scores(spark, data_dir, rows, members, "gbt", FULL13, False, (set_name, "full13", "keep"))
     s2 = fold_scores(spark, data_dir, rows, members, "logistic", FULL13, False, (set_name, "full13", "keep"))
@@ -500,7 +506,7 @@ def recall_target_sweep(spark: SparkSession, data_dir: str, set_name: str = "pil
     rows = (Dataset(spark, data_dir).model_rows() if feature_set == "full13"
             else variant_rows(spark, data_dir, feats))
     members = set_members(spark, data_dir, set_name)
-    status = _ok_folds(spark, data_dir, rows, members, False)
+    status = ok_folds(spark, data_dir, rows, members, False)
     ok = status.filter(F.col("status") == "ok").select("fold")
     s = fold_scores(spark, data_dir, rows, members, "gbt", feats, False, (set_name, feature_set, "keep")) \
         .join(ok, "fold", "left_semi")
