@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vigil.operators import curves as cv
 from vigil.plans.scores import Scored, fold_report
+from vigil.plans.store import materialized
 
 SERIES = ["model", "recording_id"]
 # Blocks whose thresholds one task finds; it starts from the summed score counts of all earlier lines.
@@ -86,5 +87,9 @@ def personal_thresholds(spark: SparkSession, data_dir: str, set_name: str = "coh
     common = (fold_report(scored, set_name, [target_recall]).where(F.col("status") == "ok")
               .select("model", F.col("test_fold").alias("fold"), "threshold"))
     members = scored.tables.study_sets.where(F.col("set_name") == set_name).select("recording_id", "fold").distinct()
-    rows = scored.rows().drop("fold").join(members, "recording_id").join(common, ["model", "fold"])
-    return compare_thresholds(rows.select(*SERIES, "t_ms", "y", "score", "threshold"), target_recall)
+
+    def judged() -> DataFrame:
+        rows = scored.rows().drop("fold").join(members, "recording_id").join(common, ["model", "fold"])
+        return rows.select(*SERIES, "t_ms", "y", "score", "threshold")
+
+    return compare_thresholds(materialized(spark, ("judged_rows", data_dir, set_name, target_recall), judged), target_recall)

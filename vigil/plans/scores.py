@@ -403,7 +403,8 @@ def fold_report(scored: Scored, set_name: str, targets: Sequence[float]) -> Data
     """Held-out-fold report per model, fold and target recall on logged scores.
 
     For fold k the training curve counts are the pool totals minus fold k's
-    own counts, so rows are aggregated once and never copied per fold.
+    own counts, so rows are aggregated once, into a table that all steps read,
+    and never copied per fold.
     Columns: model, test_fold, target_recall, status, threshold, roc_auc,
     precision, recall, f1, TN, FP, FN, TP.
     """
@@ -411,12 +412,18 @@ def fold_report(scored: Scored, set_name: str, targets: Sequence[float]) -> Data
     folds = sorted(r["fold"] for r in members.select("fold").distinct().collect())
     fold_list = F.array(*[F.lit(int(k)) for k in folds]) if folds else F.array().cast("array<int>")
     target_list = F.array(*[F.lit(float(t)) for t in targets])
-    rows = scored.rows().drop("fold").join(members, "recording_id")
-    two_class = (rows.groupBy("model", "recording_id").agg(F.count_distinct("y").alias("_k"))
-                 .filter(F.col("_k") >= 2).select("model", "recording_id"))
-    pool = rows.join(two_class, ["model", "recording_id"], "left_semi")
-    fold_counts = cv.score_counts(pool, ["model", "fold"]).withColumnRenamed("fold", "test_fold")
-    totals = cv.score_counts(pool, ["model"])
+
+    def counted() -> DataFrame:
+        rows = scored.rows().drop("fold").join(members, "recording_id").withColumnRenamed("fold", "test_fold")
+        return cv.score_counts(rows, ["model", "test_fold", "recording_id"])
+
+    ds = scored.ds
+    counts = materialized(ds.spark, ("fold_counts", ds.data_dir, ds.params, set_name), counted) if ds.materialize else counted()
+    sums = [F.sum(c).alias(c) for c in ("pos", "neg")]
+    two_class = counts.groupBy("model", "recording_id").agg(*sums).filter((F.col("pos") > 0) & (F.col("neg") > 0))
+    pool = counts.join(two_class, ["model", "recording_id"], "left_semi")
+    fold_counts = pool.groupBy("model", "test_fold", "score").agg(*sums)
+    totals = pool.groupBy("model", "score").agg(*sums)
     keys = ["model", "test_fold"]
     train_counts = (totals.withColumn("test_fold", F.explode(fold_list))
                     .join(fold_counts.withColumnRenamed("pos", "_fp").withColumnRenamed("neg", "_fn"),
@@ -428,8 +435,7 @@ def fold_report(scored: Scored, set_name: str, targets: Sequence[float]) -> Data
     train_stats = train_curve.groupBy(*keys).agg(F.first("P").alias("train_P"), F.first("N").alias("train_N"))
     picks = cv.pick_for_recall(train_curve.withColumn("target_recall", F.explode(target_list)),
                                [*keys, "target_recall"], F.col("target_recall"))
-    test = rows.withColumnRenamed("fold", "test_fold")
-    test_counts = cv.score_counts(test, keys)
+    test_counts = counts.groupBy(*keys, "score").agg(*sums)
     test_auc = cv.roc_auc(cv.curve_from_counts(test_counts, keys), keys)
     at_thr = (test_counts.join(picks.select(*keys, "target_recall", "threshold"), keys)
               .groupBy(*keys, "target_recall")
