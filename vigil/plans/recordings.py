@@ -10,6 +10,7 @@ from vigil.operators.cadence import positive_steps, recording_cadence
 from vigil.operators.median import exact_median
 from vigil.plans.dataset import Dataset
 from vigil.plans.profile import missing_ratio, with_lateness
+from vigil.plans.store import materialized
 from vigil.sources import ingest
 from vigil.sources.tables import Tables
 
@@ -85,7 +86,7 @@ def recover_start_times(spark: SparkSession, data_dir: str, tolerance_s: float =
     clock's. ``status`` tells whether both are known and agree.
     """
     t = Tables(spark, data_dir)
-    lines = clock_lines(t)
+    lines = materialized(spark, ("clock_lines", data_dir), lambda: clock_lines(t))
     start = F.unix_millis(read_clock(F.col("clock"))).cast("double") - F.floor("t_ms").cast("double")
     starts = lines.select("recording_id", start.alias("start")).where((F.col("start") >= FIRST_MS) & (F.col("start") < END_MS))
     found = starts.groupBy(*KEY).agg(F.count("*").alias("n_clocks")).join(exact_median(starts, KEY, "start", "median"), KEY)
