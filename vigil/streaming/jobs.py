@@ -108,7 +108,7 @@ def live_early_warning(spark: SparkSession, data_dir: str, root: str | None = No
     members = set_members(spark, data_dir, set_name).select("recording_id").distinct()
 
     def training() -> DataFrame:
-        rows = Dataset(spark, data_dir, params).model_rows().join(members, "recording_id", "left_semi")
+        rows = Dataset(spark, data_dir, params, set_name=set_name).model_rows()
         return rows.join(two_class(rows), "recording_id", "left_semi")
 
     model = load_or_fit(spark, f"{job.root}/model", "gbt", training, FULL13, target_recall)
