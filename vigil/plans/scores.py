@@ -62,7 +62,7 @@ class Scored:
         """Scored rows: recording_id, line_no, model, t_ms, y, score, fold (cohort_all)."""
         if "rows" not in self._memo:
             cur = self.current().filter(F.col("score").isNotNull()).select(*LINE, "model", "score")
-            mr = self.ds.model_rows().select(*LINE, "t_ms", "spo2", "y")
+            mr = self.ds.labelled_rows()
             folds = (self.tables.study_sets.filter(F.col("set_name") == "cohort_all")
                      .select("recording_id", "fold").distinct()
                      .groupBy("recording_id").agg(F.min("fold").alias("fold")))
@@ -267,7 +267,7 @@ def churn_counts(rows: DataFrame, keys: Sequence[str], before: Column, after: Co
 def event_alert_points(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Points where the label or a model's alert is on, with position and SpO2."""
     s = Scored(spark, data_dir)
-    idx = with_time_index(s.ds.model_rows().select(*LINE, "t_ms"), ["recording_id"]).select(*LINE, "time_index")
+    idx = with_time_index(s.ds.labelled_rows().select(*LINE, "t_ms"), ["recording_id"]).select(*LINE, "time_index")
     r = s.rows().withColumn("alert", (F.col("score") >= threshold).cast("int"))
     return (r.filter((F.col("y") == 1) | (F.col("alert") == 1)).join(idx, LINE)
             .select("model", *LINE, "time_index", "spo2", "y", "alert"))
@@ -296,7 +296,7 @@ def score_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = per_line.groupBy("model", "recording_id").agg(
         F.sum("_ids").alias("n_entries"), F.count_if(F.col("_ids") > 1).alias("n_rescored"))
     nulls = s.current().groupBy("model", "recording_id").agg(F.count_if(F.col("score").isNull()).alias("n_null_current"))
-    mrows = s.ds.model_rows().groupBy("recording_id").agg(F.count(F.lit(1)).alias("n_model_rows"))
+    mrows = s.ds.labelled_rows().groupBy("recording_id").agg(F.count(F.lit(1)).alias("n_model_rows"))
     scored = s.rows().groupBy("model", "recording_id").agg(F.count(F.lit(1)).alias("n_scored"))
     d = (entries.join(nulls, ["model", "recording_id"], "left").join(mrows, "recording_id", "left")
          .join(scored, ["model", "recording_id"], "left"))
