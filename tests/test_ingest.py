@@ -39,3 +39,13 @@ def test_stream_lines_deduplicate_and_flag_extras(spark):
     assert lines[1]["n_copies"] == 2 and lines[2]["n_extra"] == 2 and lines[3]["t_ms"] is None
     clean = ingest.clean_stream_samples(df, keep_arrival=False).collect()
     assert sorted(r["line_no"] for r in clean) == [1, 2]
+
+
+def test_a_line_is_split_once(spark):
+    lines = spark.createDataFrame([("a/trend_1.csv", 0, "RelativeTimeMilliseconds,HR,SpO2"), ("a/trend_1.csv", 1, "1000,80,97")],
+                                  "file_path string, line_no long, line string")
+    samples = ingest.clean_export_samples(lines)
+    plan = samples._jdf.queryExecution().optimizedPlan().toString()
+    headers = plan.count("transform(regexp_extract_all(")
+    assert plan.count("regexp_extract_all(") - headers == 1
+    assert [tuple(r) for r in samples.collect()] == [(1, 1, 1000.0, 80.0, 97.0)]
