@@ -1,14 +1,16 @@
 """Cadence, resampling, features and labels on small hand-checked tables."""
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from vigil.config import TaskParams
-from vigil.operators.cadence import cadence_all_deltas, recording_cadence
+from vigil.operators.cadence import cadence_all_deltas, positive_steps, recording_cadence
 from vigil.operators.features import complete_rows, series_frames
 from vigil.operators.resample import adaptive_resample, resample
+from vigil.operators.sequence import with_positions
 
 SCHEMA = "recording_id bigint, line_no bigint, t_ms double, hr double, spo2 double"
 
@@ -88,3 +90,29 @@ def test_equal_times_give_infinite_or_null_slopes(spark):
     # Order by (t_ms, line_no): lines 1, 4, 2, 3, 5; line 3 lags line 1 (t 2000 vs 0) ...
     assert got[3] == pytest.approx((98 - 97) / 2000.0)
     assert got[5] == pytest.approx((98 - 99) / 3000.0)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_blocks_are_counted_without_numbering_rows_again(spark):
+    df = spark.range(10).select(F.lit(1).alias("recording_id"), (F.col("id") * 1e6).alias("t_ms"), F.col("id").alias("line_no"))
+    numbered = with_positions(df, ["recording_id"])
+    assert _plan(numbered).count("row_number()") == 1
+    assert [r["rn"] for r in numbered.orderBy("t_ms").collect()] == list(range(1, 11))
+
+
+def test_steps_gather_distinct_times_once(spark):
+    df = spark.createDataFrame([(1, 0.0), (1, 0.0), (1, 4e6), (1, 9e6)], "recording_id long, t_ms double")
+    steps = positive_steps(df)
+    assert _plan(steps).count("Aggregate") == 2  # distinct times, and the last time of each block
+    assert sorted(r["step"] for r in steps.collect()) == [4e6, 5e6]
+
+
+def test_cadences_go_to_the_samples(spark):
+    df = spark.createDataFrame([(1, n, 1000.0 * n, 80.0, 97.0) for n in range(5)], "recording_id long, line_no long, t_ms double, hr double, spo2 double")
+    prepared = adaptive_resample(df)
+    joins = re.findall(r"^[: ]  \+- Join Inner(.*)", _plan(prepared), re.MULTILINE)  # of sparse and of dense recordings
+    assert len(joins) == 2 and all("strategy=broadcast" in join for join in joins)
+    assert {r["dt_ms"] for r in prepared.collect()} == {1000.0}
