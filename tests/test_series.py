@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vigil.config import TaskParams
-from vigil.operators.cadence import cadence_all_deltas, positive_steps, recording_cadence
+from vigil.operators.cadence import cadence_all_deltas, positive_steps, recording_cadence, step_counts
 from vigil.operators.features import complete_rows, series_frames
 from vigil.operators.resample import adaptive_resample, resample
 from vigil.operators.sequence import with_positions
@@ -116,3 +116,10 @@ def test_cadences_go_to_the_samples(spark):
     joins = re.findall(r"^[: ]  \+- Join Inner(.*)", _plan(prepared), re.MULTILINE)  # of sparse and of dense recordings
     assert len(joins) == 2 and all("strategy=broadcast" in join for join in joins)
     assert {r["dt_ms"] for r in prepared.collect()} == {1000.0}
+
+
+def test_steps_are_counted_across_time_blocks(spark):
+    hour = 3_600_000.0
+    df = _samples(spark, 1, [0, 0, 1000, 2000, hour + 1000, hour + 2000, 3 * hour])
+    assert {r["step"]: r["freq"] for r in step_counts(df).collect()} == {1000.0: 3, hour - 1000: 1, 2 * hour - 2000: 1}
+    assert recording_cadence(df).first()["dt_ms"] == 1000.0
