@@ -91,3 +91,14 @@ def test_warnings_come_from_one_saved_model(spark, tmp_path, monkeypatch):
     assert (both["score_x"] == both["score_y"]).all()
     model = models.FittedModel.load(spark, os.path.join(root, "model", os.listdir(os.path.join(root, "model"))[0]))
     assert model.features == FULL13 and model.threshold == second["threshold"][0]
+
+
+def test_lists_of_recordings_go_to_the_stored_rows(spark, tmp_path):
+    job = RecordingStream(spark, str(tmp_path / "state"), "made-up", {"lines": "recording_id bigint, line_no bigint"})
+    job.attempt = (0, "000000000-first")
+    lines = spark.range(6).select((F.col("id") % 3).alias("recording_id"), F.col("id").alias("line_no"))
+    job.store("lines", lines)
+    job.store("touched", lines.select("recording_id").distinct())
+    found = job.current("lines", lines.where("recording_id = 1").select("recording_id").distinct())
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("strategy=broadcast") == 3
+    assert sorted(r["line_no"] for r in found.collect()) == [1, 4]

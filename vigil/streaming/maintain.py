@@ -9,7 +9,8 @@ result that no longer holds is gone, without any file being changed.
 Every attempt at a batch writes folders of its own and counts once its list of
 touched recordings is complete. A restart after a stop thus neither loses nor
 repeats rows. Tables are split into buckets of recordings, and a batch reads
-only the buckets that it touched.
+only the buckets that it touched. Lists of recordings are broadcast to the
+stored rows, so that a long recording is never gathered in one task.
 """
 
 from __future__ import annotations
@@ -81,7 +82,7 @@ class RecordingStream:
         rows = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}").parquet(*paths) if paths else self.spark.createDataFrame([], schema)
         if recordings is not None:
             buckets = recordings.select(F.pmod(F.xxhash64("recording_id"), F.lit(BUCKETS)).cast("int").alias("bucket")).distinct().collect()
-            rows = rows.where(F.col("bucket").isin([r["bucket"] for r in buckets])).join(recordings, "recording_id", "left_semi")
+            rows = rows.where(F.col("bucket").isin([r["bucket"] for r in buckets])).join(F.broadcast(recordings), "recording_id", "left_semi")
         return rows.drop("attempt", "bucket")
 
     def current(self, table: str, recordings: DataFrame | None = None, earlier: bool = False) -> DataFrame:
@@ -90,7 +91,7 @@ class RecordingStream:
         if earlier:
             rows, touched = (x.where(F.col("batch") < self.attempt[0]) for x in (rows, touched))
         newest = touched.groupBy("recording_id").agg(F.max("batch").alias("batch"))
-        return rows.join(newest, ["recording_id", "batch"], "left_semi").drop("batch")
+        return rows.join(F.broadcast(newest), ["recording_id", "batch"], "left_semi").drop("batch")
 
     def run(self, stream: DataFrame, on_batch: Callable[[DataFrame], DataFrame]) -> None:
         """Process everything available now, then stop (restartable from the checkpoint).
