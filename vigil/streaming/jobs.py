@@ -45,7 +45,7 @@ def _parsed(lines: DataFrame) -> DataFrame:
 def _once(lines: DataFrame) -> DataFrame:
     """Each stored line once; repeated deliveries are exact copies."""
     others = [c for c in lines.columns if c not in ("recording_id", "line_no")]
-    return lines.groupBy("recording_id", "line_no").agg(F.first(F.struct(*others)).alias("x")).select("recording_id", "line_no", "x.*")
+    return lines.groupBy("recording_id", "line_no").agg(*[F.first(c).alias(c) for c in others])
 
 
 def ingest_trend_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -109,12 +109,12 @@ def live_early_warning(spark: SparkSession, data_dir: str, root: str | None = No
 
     def training() -> DataFrame:
         rows = Dataset(spark, data_dir, params, set_name=set_name).model_rows()
-        return rows.join(two_class(rows), "recording_id", "left_semi")
+        return rows.join(F.broadcast(two_class(rows)), "recording_id", "left_semi")
 
     model = load_or_fit(spark, f"{job.root}/model", "gbt", training, FULL13, target_recall)
 
     def warnings(samples: DataFrame) -> DataFrame:
-        rows = complete_rows(series_frames(adaptive_resample(samples.join(members, "recording_id", "left_anti"), params), params, labels=False))
+        rows = complete_rows(series_frames(adaptive_resample(samples.join(F.broadcast(members), "recording_id", "left_anti"), params), params, labels=False))
         return model.score(rows).withColumn("threshold", F.lit(model.threshold)).withColumn("alert", (F.col("score") >= model.threshold).cast("int"))
 
     if model is None:
