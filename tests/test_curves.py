@@ -81,3 +81,12 @@ def test_null_group_is_a_group(spark):
     found = {r["ward"]: r for r in cv.roc_auc(cv.curve_table(rows, ["ward"]), ["ward"]).collect()}
     assert set(found) == {"a", None}
     assert found[None]["n_pos"] == 2 and found[None]["roc_auc"] == found["a"]["roc_auc"] == 0.75
+
+
+def test_thresholds_and_totals_go_to_the_rows(scores):
+    hints = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("strategy=broadcast")
+    assert hints(cv.curve_table(scores, ["g"])) == 1
+    first = cv.pick_for_recall(cv.curve_table(scores, ["g"]), ["g"], F.lit(0.75)).select("g", F.col("threshold").alias("t1"))
+    picked = stage2_pick(scores.withColumnRenamed("score", "p1"), ["g"], first, 0.5)
+    assert hints(picked) > 2 * hints(first)  # the first stage's threshold is used twice, besides being sent to the rows
+    assert picked.count() == 1

@@ -29,9 +29,14 @@ def score_counts(rows: DataFrame, keys: Sequence[str], score: str = "score", y:
                  (F.count(F.lit(1)) - F.sum(F.col(y))).cast("long").alias("neg")))
 
 
-def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on group keys; rows whose key is null form a group like any other."""
+def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", per_group: bool = False) -> DataFrame:
+    """Join on group keys; rows whose key is null form a group like any other.
+
+    With ``per_group`` the right side has one row per group and goes to the
+    left rows, so that a large group is never brought together.
+    """
     other = right.withColumnsRenamed({k: f"_of_{k}" for k in keys})
+    other = F.broadcast(other) if per_group else other
     return left.join(other, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys], how).drop(*[f"_of_{k}" for k in keys])
 
 
@@ -79,8 +84,8 @@ def curve_from_counts(counts: DataFrame, keys: Sequence[str], positives: DataFra
     keys = list(keys)
     tot = group_totals(counts, keys)
     if positives is not None:
-        tot = join_groups(tot.drop("P"), positives.select(*keys, "P"), keys, "left")
-    c = join_groups(running_from_top(counts.withColumn("one", F.lit(1).cast("long")), keys, ("pos", "neg", "one")), tot, keys)
+        tot = join_groups(tot.drop("P"), positives.select(*keys, "P"), keys, "left", per_group=True)
+    c = join_groups(running_from_top(counts.withColumn("one", F.lit(1).cast("long")), keys, ("pos", "neg", "one")), tot, keys, per_group=True)
     tp, fp = F.col("cum_pos"), F.col("cum_neg")
     fn = F.col("P") - tp
     return c.select(

@@ -89,7 +89,7 @@ def personal_thresholds(spark: SparkSession, data_dir: str, set_name: str = "coh
     members = scored.tables.study_sets.where(F.col("set_name") == set_name).select("recording_id", "fold").distinct()
 
     def judged() -> DataFrame:
-        rows = scored.rows().drop("fold").join(members, "recording_id").join(common, ["model", "fold"])
+        rows = scored.rows().drop("fold").join(F.broadcast(members), "recording_id").join(F.broadcast(common), ["model", "fold"])
         return rows.select(*SERIES, "t_ms", "y", "score", "threshold")
 
     return compare_thresholds(materialized(spark, ("judged_rows", data_dir, set_name, target_recall), judged), target_recall)

@@ -67,7 +67,7 @@ class Scored:
                      .select("recording_id", "fold").distinct()
                      .groupBy("recording_id").agg(F.min("fold").alias("fold")))
             def rows() -> DataFrame:
-                return (cur.join(mr, LINE).join(folds, "recording_id", "left")
+                return (cur.join(mr, LINE).join(F.broadcast(folds), "recording_id", "left")
                         .select(*LINE, "model", "t_ms", "spo2", "y", "score", "fold"))
             self._memo["rows"] = (materialized(self.ds.spark, ("scored_rows", self.ds.data_dir, self.ds.params), rows)
                                   if self.ds.materialize else rows())
@@ -133,7 +133,7 @@ def curve_extremes(spark: SparkSession, data_dir: str, target_recall: float = 0.
     ranked = c.filter(F.col("recall") >= target_recall).withColumn(
         "_r", F.row_number().over(Window.partitionBy("model").orderBy("threshold")))
     low_n = ranked.filter(F.col("_r") <= n).select("model", "threshold")
-    edge = (c.join(ends, "model")
+    edge = (c.join(F.broadcast(ends), "model")
             .filter((F.col("threshold") == F.col("_lo")) | (F.col("threshold") == F.col("_hi")))
             .select("model", "threshold"))
     keep = low_n.unionByName(edge).distinct()
@@ -223,7 +223,7 @@ def logged_model_evaluation(spark: SparkSession, data_dir: str, threshold: float
     """Per model and ward: AUC and confusion at the default threshold."""
     s = Scored(spark, data_dir)
     wards = s.tables.recordings.select("recording_id", "ward")
-    r = s.rows().join(wards, "recording_id", "left")
+    r = s.rows().join(F.broadcast(wards), "recording_id", "left")
     keys = ["model", "ward"]
     auc = cv.roc_auc(cv.curve_table(r, keys), keys)
     conf = cv.confusion(r, keys, F.col("score") >= threshold)
@@ -322,14 +322,14 @@ def stage2_pick(paired: DataFrame, keys: Sequence[str], t1: DataFrame, target: f
     is 0.5 and fallback is true. Columns: G, t1, t2, precision, recall, fallback.
     """
     keys = list(keys)
-    with_t1 = paired.join(t1, keys)
+    with_t1 = paired.join(F.broadcast(t1), keys)  # one row per group, which may be all rows
     positives = paired.groupBy(*keys).agg(F.sum("y").cast("long").alias("P"))
     gated = with_t1.filter(F.col("p1") >= F.col("t1")).select(*keys, F.col("p2").alias("score"), "y")
     c = cv.curve_table(gated, keys, positives=positives)
     if strided:
         m = c.groupBy(*keys).agg(F.count(F.lit(1)).alias("_m"))
         step = F.greatest(F.lit(1), F.floor(F.col("_m") / max_checks))
-        c = c.join(m, keys).filter(((F.col("_m") - F.col("rank_from_top")) % step) == 0)
+        c = c.join(F.broadcast(m), keys).filter(((F.col("_m") - F.col("rank_from_top")) % step) == 0)
     ok = F.col("recall") >= target
     best = c.groupBy(*keys).agg(F.max_by(F.struct("threshold", "precision", "recall"),
                                          F.when(ok, F.struct("precision", (-F.col("threshold")).alias("nt"))))
@@ -374,7 +374,7 @@ def logged_cascade_evaluation(spark: SparkSession, data_dir: str, gate_recall: f
     t1 = _gate_threshold(p, ["_g"], gate_recall, "p1", "t1")
     t2 = stage2_pick(p, ["_g"], t1, final_recall).select("_g", "t2")
     ts2 = _gate_threshold(p, ["_g"], gate_recall, "p2", "ts2")
-    d = p.join(t1, "_g").join(t2, "_g").join(ts2, "_g")
+    d = p.join(F.broadcast(t1), "_g").join(F.broadcast(t2), "_g").join(F.broadcast(ts2), "_g")
     variants = F.array(
         F.struct(F.lit("s1").alias("variant"), F.col("t1").alias("threshold1"),
                  F.lit(None).cast("double").alias("threshold2"), (F.col("p1") >= F.col("t1")).alias("alert")),
@@ -414,14 +414,14 @@ def fold_report(scored: Scored, set_name: str, targets: Sequence[float]) -> Data
     target_list = F.array(*[F.lit(float(t)) for t in targets])
 
     def counted() -> DataFrame:
-        rows = scored.rows().drop("fold").join(members, "recording_id").withColumnRenamed("fold", "test_fold")
+        rows = scored.rows().drop("fold").join(F.broadcast(members), "recording_id").withColumnRenamed("fold", "test_fold")
         return cv.score_counts(rows, ["model", "test_fold", "recording_id"])
 
     ds = scored.ds
     counts = materialized(ds.spark, ("fold_counts", ds.data_dir, ds.params, set_name), counted) if ds.materialize else counted()
     sums = [F.sum(c).alias(c) for c in ("pos", "neg")]
     two_class = counts.groupBy("model", "recording_id").agg(*sums).filter((F.col("pos") > 0) & (F.col("neg") > 0))
-    pool = counts.join(two_class, ["model", "recording_id"], "left_semi")
+    pool = counts.join(F.broadcast(two_class), ["model", "recording_id"], "left_semi")
     fold_counts = pool.groupBy("model", "test_fold", "score").agg(*sums)
     totals = pool.groupBy("model", "score").agg(*sums)
     keys = ["model", "test_fold"]
@@ -437,7 +437,7 @@ def fold_report(scored: Scored, set_name: str, targets: Sequence[float]) -> Data
                                [*keys, "target_recall"], F.col("target_recall"))
     test_counts = counts.groupBy(*keys, "score").agg(*sums)
     test_auc = cv.roc_auc(cv.curve_from_counts(test_counts, keys), keys)
-    at_thr = (test_counts.join(picks.select(*keys, "target_recall", "threshold"), keys)
+    at_thr = (test_counts.join(F.broadcast(picks.select(*keys, "target_recall", "threshold")), keys)
               .groupBy(*keys, "target_recall")
               .agg(F.sum(F.when(F.col("score") >= F.col("threshold"), F.col("pos")).otherwise(0)).alias("TP"),
                    F.sum(F.when(F.col("score") >= F.col("threshold"), F.col("neg")).otherwise(0)).alias("FP"),
@@ -547,7 +547,7 @@ def policy_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     curve = cv.curve_table(rows, ["model"]).withColumn("p", F.explode(settings)).select("*", "p.*").drop("p")
     picks = cv.pick_for_recall(curve, ["model", "policy_id"], F.col("target_recall"))
     d = (rows.withColumn("p", F.explode(settings)).select("*", "p.*").drop("p")
-         .join(picks.select("model", "policy_id", "threshold"), ["model", "policy_id"])
+         .join(F.broadcast(picks.select("model", "policy_id", "threshold")), ["model", "policy_id"])
          .withColumn("alert", (F.col("score") >= F.col("threshold")).cast("int")))
     v = vote_filter_by_column(d, ["policy_id", "model", "recording_id"], "votes_needed", "votes_window")
     conf = cv.confusion(v, ["model", "policy_id", "threshold", "cost_missed", "cost_false"], F.col("vote_alert"))
