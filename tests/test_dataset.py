@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 from vigil.config import FULL13
 from vigil.operators.models import fit
 from vigil.plans.dataset import Dataset
+from vigil.plans.models import fold_model
 
 
 def _rows(df):
@@ -26,3 +27,15 @@ def test_forest_keeps_the_node_of_each_row(spark):
     model = fit("forest", rows.coalesce(1), FULL13)
     assert model.pipeline.stages[-1].getCacheNodeIds()
     assert model.score(rows).where(F.col("score").between(0, 1)).count() == 40
+
+
+def test_lists_of_recordings_go_to_the_model_rows(spark, tmp_path):
+    number = F.col("id")
+    rows = spark.range(40).select((number % 4).alias("recording_id"), number.alias("line_no"), (number % 7).cast("double").alias("HR_mean"),
+                                  (F.floor(number / 4) % 2).cast("int").alias("y"))
+    members = spark.range(4).select(number.alias("recording_id"), (number % 2).alias("fold"))
+    model, train, test = fold_model(spark, str(tmp_path), rows, members, "logistic", ["HR_mean"], True, ("made up",), 0)
+    assert model is not None
+    for part, recordings in ((train, {1, 3}), (test, {0, 2})):
+        assert "strategy=broadcast" in part._jdf.queryExecution().optimizedPlan().toString()
+        assert {r["recording_id"] for r in part.collect()} == recordings

@@ -33,7 +33,7 @@ def unsteady_shares(samples: DataFrame) -> DataFrame:
     """
     cadence = recording_cadence(samples)
     dt = F.col("dt_ms")
-    steady = (positive_steps(samples).join(cadence.select("recording_id", "dt_ms"), KEY)
+    steady = (positive_steps(samples).join(F.broadcast(cadence.select("recording_id", "dt_ms")), KEY)
               .groupBy("recording_id").agg(F.count_if(F.col("step").between(0.5 * dt, 1.5 * dt)).alias("n_steady")))
     n_steps = F.col("n_rows") - 1
     return cadence.join(steady, KEY, "left").select(
