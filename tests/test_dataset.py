@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from vigil.operators.features import complete_rows, series_frames
 from vigil.config import FULL13
 from vigil.operators.models import fit
 from vigil.plans.dataset import Dataset
@@ -39,3 +40,13 @@ def test_lists_of_recordings_go_to_the_model_rows(spark, tmp_path):
     for part, recordings in ((train, {1, 3}), (test, {0, 2})):
         assert "strategy=broadcast" in part._jdf.queryExecution().optimizedPlan().toString()
         assert {r["recording_id"] for r in part.collect()} == recordings
+
+
+def test_labels_without_features_are_those_of_complete_rows(spark):
+    rows = [(1, i, i * 1000.0, 80.0 + i % 7, None if i == 150 else 97.0 + i % 3, 1000.0) for i in range(300)]
+    prepared = spark.createDataFrame(rows, "recording_id long, line_no long, t_ms double, hr double, spo2 double, dt_ms double")
+    columns = ["recording_id", "line_no", "spo2", "y"]
+    labels = series_frames(prepared, complete=True, columns=columns, block_rows=64)
+    expected = complete_rows(series_frames(prepared)).select(*columns).collect()
+    assert labels.columns == columns and 0 < len(expected) < 240
+    assert sorted(labels.collect()) == sorted(expected)
