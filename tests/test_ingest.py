@@ -49,3 +49,11 @@ def test_a_line_is_split_once(spark):
     headers = plan.count("transform(regexp_extract_all(")
     assert plan.count("regexp_extract_all(") - headers == 1
     assert [tuple(r) for r in samples.collect()] == [(1, 1, 1000.0, 80.0, 97.0)]
+
+
+def test_only_headers_are_searched_for_column_names(spark, capsys):
+    lines = spark.createDataFrame([("trend_1.csv", 0, "HR,SpO2,RelativeTimeMilliseconds"), ("trend_1.csv", 1, "80,97,0")], "file_path string, line_no long, line string")
+    samples = ingest.clean_export_samples(lines)
+    samples.explain()
+    filters = [line for line in capsys.readouterr().out.splitlines() if "Filter" in line and "regexp_extract_all" in line]
+    assert samples.count() == 1 and not filters
