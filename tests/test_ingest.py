@@ -1,5 +1,6 @@
 import datetime
 
+from vigil.operators.cadence import positive_steps
 from vigil.sources import ingest
 from vigil.sources.tables import EXPORT_LINES, TREND_SAMPLES
 
@@ -57,3 +58,11 @@ def test_only_headers_are_searched_for_column_names(spark, capsys):
     samples.explain()
     filters = [line for line in capsys.readouterr().out.splitlines() if "Filter" in line and "regexp_extract_all" in line]
     assert samples.count() == 1 and not filters
+
+
+def test_lines_are_not_grouped_before_they_meet(spark, capsys):
+    lines = spark.createDataFrame([], TREND_SAMPLES)
+    for grouped in (ingest.stream_lines(lines), positive_steps(ingest.clean_stream_samples(lines)).where("step > 1")):
+        grouped.explain()
+        plan = capsys.readouterr().out
+        assert "Exchange" in plan and "HashAggregate" not in plan[plan.rindex("Exchange"):]

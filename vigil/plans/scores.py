@@ -16,6 +16,7 @@ from vigil.config import CONFIRM_MODEL, DEFAULT, GATE_MODEL, TaskParams
 from vigil.functions.parsing import finite_or_null, null_ratio, ratio
 from vigil.operators import curves as cv
 from vigil.operators.alerts import vote_filter, vote_filter_by_column, with_onsets, with_time_index
+from vigil.operators.sequence import together
 from vigil.plans.dataset import Dataset
 from vigil.plans.store import materialized
 from vigil.sources import ingest
@@ -29,12 +30,12 @@ LINE = ["recording_id", "line_no"]
 def merge_scores(score_log: DataFrame) -> DataFrame:
     """Current score per (recording_id, line_no, model): latest scored_at, then largest log_id.
 
-    One map-side-combined aggregation; exact repeats change nothing, and the
+    Entries meet by line, in one aggregation; exact repeats change nothing, and the
     result does not depend on the order entries arrive in. NaN scores become
     null; a null score still replaces an earlier one.
     """
     latest = F.max(F.struct("scored_at", "log_id", "model_version", "score"))
-    return (score_log.groupBy("recording_id", "line_no", "model").agg(latest.alias("e"))
+    return (together(score_log, "recording_id", "line_no").groupBy("recording_id", "line_no", "model").agg(latest.alias("e"))
             .select("recording_id", "line_no", "model", F.col("e.model_version").alias("model_version"),
                     finite_or_null(F.col("e.score")).alias("score"), F.col("e.scored_at").alias("scored_at"),
                     F.col("e.log_id").alias("log_id")))

@@ -19,6 +19,7 @@ from vigil.operators.alerts import time_at_level, vote_filter, with_changes
 from vigil.operators.features import complete_rows, series_frames
 from vigil.operators.models import load_or_fit
 from vigil.operators.resample import adaptive_resample
+from vigil.operators.sequence import together
 from vigil.plans.dataset import Dataset
 from vigil.plans.models import set_members, two_class
 from vigil.plans.scores import merge_scores
@@ -45,7 +46,7 @@ def _parsed(lines: DataFrame) -> DataFrame:
 def _once(lines: DataFrame) -> DataFrame:
     """Each stored line once; repeated deliveries are exact copies."""
     others = [c for c in lines.columns if c not in ("recording_id", "line_no")]
-    return lines.groupBy("recording_id", "line_no").agg(*[F.first(c).alias(c) for c in others])
+    return together(lines, "recording_id", "line_no").groupBy("recording_id", "line_no").agg(*[F.first(c).alias(c) for c in others])
 
 
 def ingest_trend_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
